@@ -171,3 +171,27 @@ def apply_in_order(stored: DataFrame, changes: DataFrame, chunk_seconds: int = 3
             .select("id", *[F.when(wrote, F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c) for c in DOC_FIELDS],
                     F.when(wrote, F.col("_w.changed_at")).otherwise(F.col("_ts")).alias("_ts")))
     return rows, outcomes
+
+
+def first_per_id(incoming: DataFrame, order: list[str], value: Column) -> DataFrame:
+    """Per id: ``value`` and order columns of its first row in ``order``."""
+    key = F.struct(*[F.col(c) for c in order])
+    return (incoming.groupBy("id").agg(F.min_by(F.struct(*[F.col(c) for c in order], value.alias("v")), key)
+                                       .alias("_f"))
+            .select("id", *[F.col(f"_f.{c}").alias(c) for c in order], F.col("_f.v").alias("doc")))
+
+
+def insert_new_documents(target_ids: DataFrame, incoming: DataFrame, order: list[str]):
+    """Insert-if-absent for documents arriving at ordered positions.
+
+    ``incoming`` has ``id``, ``doc`` and the ``order`` columns. Each id absent
+    from ``target_ids`` is inserted once, with the document of its first row;
+    the first row of such an id gets the outcome ``created``, every other row
+    ``exists``. Returns ``(new_rows, outcomes)``.
+    """
+    first = first_per_id(incoming, order, F.col("doc"))
+    new_rows = first.join(target_ids.select("id"), "id", "left_anti")
+    won = new_rows.select("id", *order, F.lit("created").alias("_o"))
+    outcomes = (incoming.select(*order, "id").join(won, ["id", *order], "left")
+                .select(*order, "id", F.coalesce("_o", F.lit("exists")).alias("outcome")))
+    return new_rows, outcomes

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docstream.functions.family import FAMILY_FIELDS
-from docstream.functions.json import struct_json
+from docstream.functions.json import struct_json, with_json_document
 
 BASE_LOAD = -1
 LOAD_COLUMN = "load_id"
@@ -30,12 +30,16 @@ def write_load(df: DataFrame, path: str, load_id: int) -> None:
      .partitionBy(LOAD_COLUMN).parquet(path))
 
 
-def read_collection(spark: SparkSession, path: str, before_load: int | None = None) -> DataFrame:
+def read_collection(spark: SparkSession, path: str, before_load: int | None = None,
+                    schema: str | None = None) -> DataFrame:
     """The collection's rows, optionally only those of loads before ``before_load``.
 
-    The load filter prunes partitions, so a replayed load never sees its own rows.
+    The load filter prunes partitions, so a replayed load never sees its own
+    rows. Pass ``schema`` (without ``load_id``) to read a collection that may
+    still be empty.
     """
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(f"{schema}, {LOAD_COLUMN} BIGINT") if schema else spark.read
+    df = reader.parquet(path)
     if before_load is not None:
         df = df.where(F.col(LOAD_COLUMN) < F.lit(before_load))
     return df
@@ -123,7 +127,7 @@ def write_clustered(docs: DataFrame, path: str, column: str, files: int | None =
     Each file then covers one narrow range of ``column``, and Parquet min/max
     statistics let a range filter skip the files and row groups outside it.
     """
-    n = files or max(docs.rdd.getNumPartitions(), 1)
+    n = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (docs.repartitionByRange(n, F.col(column)).sortWithinPartitions(column)
      .write.mode("overwrite").parquet(path))
 
@@ -155,3 +159,30 @@ def reconcile(docs: DataFrame, households: DataFrame) -> DataFrame:
               .when(F.col("_in_docs").isNull(), "only_households")
               .when(diffs == "", "same").otherwise("differs"))
     return j.select("id", status.alias("status"), F.when(both, diffs).alias("differing"))
+
+
+# ---- loading JSON lines --------------------------------------------------------
+
+def load_json_lines(spark: SparkSession, folder: str, collection_path: str, rejects_path: str,
+                    load_id: int) -> None:
+    """Load JSON-lines files into a schemaless collection keyed by each document's id.
+
+    A line is valid when it is a JSON object whose ``id`` is a string that is
+    not empty after trimming; other lines go to the rejects table. Each id is
+    stored once: ids already in the collection (loads before ``load_id``) are
+    skipped, so loading the same files again changes nothing.
+    """
+    lines = spark.read.text(folder).select(F.col("value").alias("line"))
+    parsed = with_json_document(lines, "line")
+    doc_id = F.try_variant_get(F.col("doc"), "$.id", "variant")
+    is_text = F.schema_of_variant(doc_id) == "STRING"
+    text_id = F.variant_get(doc_id, "$", "string")
+    checked = parsed.withColumn("id", F.when(F.col("reason").isNull() & is_text & (F.trim(text_id) != ""),
+                                             text_id))
+    rejects = checked.where(F.col("id").isNull()).select(
+        "line", F.coalesce("reason", F.lit("invalid_id")).alias("reason"))
+    write_table(rejects.withColumn("load_id", F.lit(load_id).cast("bigint")), rejects_path, "load_id")
+    valid = checked.where(F.col("id").isNotNull())
+    first = valid.groupBy("id").agg(F.min_by("doc", "line").alias("doc"))
+    target = read_collection(spark, collection_path, before_load=load_id, schema="id STRING, doc VARIANT")
+    write_load(first.join(target.select("id"), "id", "left_anti"), collection_path, load_id)
