@@ -42,7 +42,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
-        return round(v, 9)
+        return int(v) if v.is_integer() else round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     return v
