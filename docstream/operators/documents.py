@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,10 @@ def field_equals(doc: Column, path: list[str], value: str) -> Column:
 
 _SHAPE_SCHEMA = "path string, type string"
 
+# The per-document walk below runs in Python workers; ship its code with the
+# task so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _value_type(v) -> str:
     if isinstance(v, dict):

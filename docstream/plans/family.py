@@ -8,6 +8,7 @@ outcomes and rejects to audit tables beside it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,14 +227,19 @@ def raw_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_insert(spark: SparkSession, data_dir: str):
-    incoming = with_ids(accepted(spark, data_dir, INTAKE_TOPICS)).select(*POSITION, "id", "doc")
-    path = _seed_collection(spark, raw_target(spark, data_dir), "raw-insert")
-    target = collection.read_collection(spark, path, before_load=0)
-    new_rows, outcomes = changes.insert_new_documents(target.select("id"), incoming, POSITION)
-    outcomes_path = f"{path}_outcomes"
-    collection.write_table(outcomes.withColumn("batch_id", F.lit(0).cast("bigint")),
-                           outcomes_path, partition_by="batch_id")
-    collection.write_load(new_rows.select("id", "doc"), path, 0)
+    # Parsed once, then used by both writes below.
+    incoming = (with_ids(accepted(spark, data_dir, INTAKE_TOPICS)).select(*POSITION, "id", "doc")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        path = _seed_collection(spark, raw_target(spark, data_dir), "raw-insert")
+        target = collection.read_collection(spark, path, before_load=0)
+        new_rows, outcomes = changes.insert_new_documents(target.select("id"), incoming, POSITION)
+        outcomes_path = f"{path}_outcomes"
+        collection.write_table(outcomes.withColumn("batch_id", F.lit(0).cast("bigint")),
+                               outcomes_path, partition_by="batch_id")
+        collection.write_load(new_rows.select("id", "doc"), path, 0)
+    finally:
+        incoming.unpersist()
     return path, outcomes_path
 
 
@@ -261,7 +267,8 @@ def typed_feed_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_family_row(positions(spark, data_dir, INTAKE_TOPICS))
     reason = F.when(F.col("reason").isNull() & changes.blank_id(F.col("id")), F.lit("invalid_id")) \
         .otherwise(F.col("reason"))
-    checked = rows.withColumn("reason", reason)
+    # Parsed once, then used by the rejects, outcomes and collection writes.
+    checked = rows.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     path = _seed_collection(spark, _docs(spark, data_dir).select(*DOC_COLUMNS), "typed-feed")
     collection.write_table(checked.where(F.col("reason").isNotNull())
                            .select(*POSITION, F.col("value_text").alias("payload"), "reason"),
@@ -275,4 +282,5 @@ def typed_feed_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     inserted = new_rows.select("id", *[F.col(f"doc.{c}").alias(c) for c in FAMILY_FIELDS if c != "id"],
                                F.current_timestamp().alias("_ts"))
     collection.write_load(inserted.select(*DOC_COLUMNS), path, 0)
+    checked.unpersist()
     return collection.read_collection(spark, path).select(*FAMILY_FIELDS, _source())
