@@ -1,7 +1,7 @@
 """XML payloads to schemaless documents, with a reason for each rejected payload.
 
 The conversion is Spark's own ``from_xml`` into a VARIANT, so it runs in the
-JVM with no Python per row. Rules (the document contract of this package):
+JVM with no Python per row. Rules of the conversion:
 
 * each top-level element name is a key of the document; several top-level
   elements are allowed;

@@ -156,10 +156,10 @@ def apply_in_order(stored: DataFrame, changes: DataFrame, chunk_seconds: int = 3
     outcome = (F.when(op == "create", F.when(present, "exists").otherwise("created"))
                .when(op == "replace", F.when(present, "replaced").otherwise("not_found"))
                .when(op == "delete", F.when(present, "deleted").otherwise("not_found")))
-    judged = ch.withColumn("outcome", outcome)
-    outcomes = judged.select("change_id", "id", "op", "outcome")
+    decided = ch.withColumn("outcome", outcome)
+    outcomes = decided.select("change_id", "id", "op", "outcome")
 
-    final = judged.groupBy("id").agg(
+    final = decided.groupBy("id").agg(
         F.max_by("_mark", F.when(F.col("_mark").isNotNull(), _order())).alias("_last_mark"),
         F.max_by(_doc_struct(), F.when(F.col("outcome").isin("created", "replaced"), _order())
                  ).alias("_w"))

@@ -162,7 +162,7 @@ def family_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_changes_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome per distinct change, judged just before that change."""
+    """One outcome per distinct change, decided just before that change."""
     return _apply(spark, data_dir)[1]
 
 
