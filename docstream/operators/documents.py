@@ -17,9 +17,14 @@ from docstream.sources.feed import POSITION
 
 
 def root_counts(converted: DataFrame) -> DataFrame:
-    """Accepted documents per topic and root element name."""
+    """Accepted documents per topic and root element name.
+
+    Positions are de-duplicated on (position, root) only, so redelivered
+    copies may be converted where they are read without moving payloads.
+    """
     return (converted.where(F.col("reason").isNull())
-            .groupBy("topic", root_name(F.col("doc")).alias("root"))
+            .select(*POSITION, root_name(F.col("doc")).alias("root")).distinct()
+            .groupBy("topic", "root")
             .agg(F.count(F.lit(1)).alias("documents")))
 
 

@@ -48,6 +48,19 @@ def accepted(spark: SparkSession, data_dir: str, topics: str | None = None) -> D
     return converted(spark, data_dir, topics).where(F.col("reason").isNull())
 
 
+def converted_copies(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Every record converted where it is read, redelivered copies included.
+
+    For jobs whose output is small per position: they keep a few columns and
+    de-duplicate those, so payloads never cross the shuffle. Copies are
+    identical, so they convert identically.
+    """
+    records = feed(spark, data_dir)
+    if topics:
+        records = subscribe(records, topics)
+    return with_xml_document(decode(records))
+
+
 # ---- sources and decoding ----------------------------------------------------
 
 def topic_subscribe(spark: SparkSession, data_dir: str, topics: str = DEFAULT_SUBSCRIPTION) -> DataFrame:
@@ -90,8 +103,8 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows are written to a rejects table (overwritten, so a rerun does not
     duplicate them) and read back from it.
     """
-    rejects = (converted(spark, data_dir).where(F.col("reason").isNotNull())
-               .select(*POSITION, F.col("value_text").alias("payload"), "reason"))
+    rejects = (converted_copies(spark, data_dir).where(F.col("reason").isNotNull())
+               .select(*POSITION, F.col("value_text").alias("payload"), "reason").distinct())
     path = f"{new_work_dir(spark, 'rejects')}/parse_rejects"
     write_table(rejects, path)
     return spark.read.parquet(path)
@@ -99,26 +112,32 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable id per accepted position: its own id, else its position."""
-    return with_ids(accepted(spark, data_dir)).select(*POSITION, "id", "generated")
+    ok = converted_copies(spark, data_dir).where(F.col("reason").isNull())
+    return with_ids(ok).select(*POSITION, "id", "generated").distinct()
 
 
 def sequential_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """KSdoc0, KSdoc1, ... over accepted positions in position order, without gaps."""
-    numbered = scan.dense_number(accepted(spark, data_dir).select(*POSITION), POSITION, "_n")
+    keys = converted_copies(spark, data_dir).where(F.col("reason").isNull()).select(*POSITION).distinct()
+    numbered = scan.dense_number(keys, POSITION, "_n")
     return numbered.select(*POSITION, F.concat(F.lit("KSdoc"), F.col("_n").cast("string")).alias("name"))
 
 
 def filter_by_field(spark: SparkSession, data_dir: str, value: str = DEFAULT_LAST_NAME) -> DataFrame:
     """Accepted documents whose family.lastName is the string ``value``."""
-    docs = accepted(spark, data_dir)
+    docs = converted_copies(spark, data_dir).where(F.col("reason").isNull())
     return (docs.where(documents.field_equals(F.col("doc"), ["family", "lastName"], value))
-            .select(*POSITION, document_json(F.col("doc")).alias("doc")))
+            .select(*POSITION, document_json(F.col("doc")).alias("doc")).distinct())
 
 
 def batch_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first ``rows`` positions in position order with their JSON text, printed."""
-    first = (converted(spark, data_dir).orderBy(*POSITION).limit(rows)
-             .select(*POSITION, document_json(F.col("doc")).alias("json")))
+    records = feed(spark, data_dir)
+    # Order only the position keys; convert just the chosen records.
+    top = records.select(*POSITION).distinct().orderBy(*POSITION).limit(rows)
+    chosen = decode(records.join(F.broadcast(top), POSITION, "left_semi"))
+    first = (with_xml_document(chosen).select(*POSITION, document_json(F.col("doc")).alias("json"))
+             .distinct().orderBy(*POSITION))
     first.show(rows, truncate=False)
     return first
 
@@ -143,7 +162,7 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log.content_duplicates(distinct_positions(feed(spark, data_dir).select(*POSITION, "value")))
+    return log.content_duplicates(feed(spark, data_dir))
 
 
 def latest_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +192,7 @@ def top_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: rows, distinct positions, accepted and rejects by reason."""
     records = feed(spark, data_dir).groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
-    conv = converted(spark, data_dir).groupBy("topic").agg(
+    conv = converted_copies(spark, data_dir).select(*POSITION, "reason").distinct().groupBy("topic").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in ("null_payload", "malformed", "not_a_document")])
@@ -183,13 +202,13 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct and accepted positions per topic and hour of producer time."""
-    return (converted(spark, data_dir)
+    return (converted_copies(spark, data_dir).select(*POSITION, "timestamp", "reason").distinct()
             .groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("positions"), F.count_if(F.col("reason").isNull()).alias("accepted")))
 
 
 def root_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.root_counts(converted(spark, data_dir))
+    return documents.root_counts(converted_copies(spark, data_dir))
 
 
 def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +220,7 @@ def approx_distinct_keys_per_topic(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_payload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketch.payload_size_quantiles(distinct_positions(feed(spark, data_dir).select(*POSITION, "value")))
+    return sketch.payload_size_quantiles(feed(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
