@@ -184,14 +184,15 @@ def first_per_id(incoming: DataFrame, order: list[str], value: Column) -> DataFr
 def insert_new_documents(target_ids: DataFrame, incoming: DataFrame, order: list[str]):
     """Insert-if-absent for documents arriving at ordered positions.
 
-    ``incoming`` has ``id``, ``doc`` and the ``order`` columns. Each id absent
-    from ``target_ids`` is inserted once, with the document of its first row;
-    the first row of such an id gets the outcome ``created``, every other row
+    ``incoming`` has ``id``, ``doc`` and the ``order`` columns; identical
+    copies of a row may occur and count once. Each id absent from
+    ``target_ids`` is inserted once, with the document of its first row; the
+    first row of such an id gets the outcome ``created``, every other row
     ``exists``. Returns ``(new_rows, outcomes)``.
     """
     first = first_per_id(incoming, order, F.col("doc"))
     new_rows = first.join(target_ids.select("id"), "id", "left_anti")
     won = new_rows.select("id", *order, F.lit("created").alias("_o"))
-    outcomes = (incoming.select(*order, "id").join(won, ["id", *order], "left")
+    outcomes = (incoming.select(*order, "id").distinct().join(won, ["id", *order], "left")
                 .select(*order, "id", F.coalesce("_o", F.lit("exists")).alias("outcome")))
     return new_rows, outcomes

@@ -18,7 +18,7 @@ from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json
 from docstream.operators import changes, collection, nest
 from docstream.operators.collection import BASE_LOAD, LOAD_COLUMN
-from docstream.plans.feed import INTAKE_TOPICS, accepted, positions
+from docstream.plans.feed import INTAKE_TOPICS, converted_copies, positions
 from docstream.session import apply_job_conf, new_work_dir
 from docstream.sources.feed import POSITION, read_table
 
@@ -227,9 +227,10 @@ def raw_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_insert(spark: SparkSession, data_dir: str):
-    # Parsed once, then used by both writes below.
-    incoming = (with_ids(accepted(spark, data_dir, INTAKE_TOPICS)).select(*POSITION, "id", "doc")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    # Converted where read (copies are identical and count once), parsed once
+    # for both writes below; payloads are never shuffled for de-duplication.
+    ok = converted_copies(spark, data_dir, INTAKE_TOPICS).where(F.col("reason").isNull())
+    incoming = with_ids(ok).select(*POSITION, "id", "doc").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         path = _seed_collection(spark, raw_target(spark, data_dir), "raw-insert")
         target = collection.read_collection(spark, path, before_load=0)
