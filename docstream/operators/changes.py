@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docstream.functions.family import FAMILY_FIELDS
+from docstream.session import materialize
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 DOC_FIELDS = [f for f in FAMILY_FIELDS if f != "id"]
@@ -137,9 +138,9 @@ def apply_in_order(stored: DataFrame, changes: DataFrame, chunk_seconds: int = 3
     ``_ts``) and one outcome per valid change.
     """
     marks = F.when(F.col("op").isin("create", "delete"), F.col("op"))
-    ch = (valid_changes(changes)
-          .withColumn("_chunk", F.floor(F.unix_micros("changed_at") / F.lit(chunk_seconds * 1_000_000)))
-          .withColumn("_mark", marks))
+    ch = materialize(valid_changes(changes)
+                     .withColumn("_chunk", F.floor(F.unix_micros("changed_at") / F.lit(chunk_seconds * 1_000_000)))
+                     .withColumn("_mark", marks))
     within = (Window.partitionBy("id", "_chunk").orderBy(*CHANGE_ORDER)
               .rowsBetween(Window.unboundedPreceding, -1))
     ch = ch.withColumn("_prev_in", F.last("_mark", ignorenulls=True).over(within))

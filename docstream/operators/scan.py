@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docstream.session import materialize
+
 # Offsets per chunk: a chunk never holds more rows than this.
 DEFAULT_CHUNK = 1 << 20
 
@@ -22,10 +24,10 @@ def max_before(df: DataFrame, group: list[str], order: str, value: str, out: str
     smaller ``order`` (null for the first row). ``order`` must be an integer
     column that is unique within a group."""
     c = "_chunk"
-    staged = df.withColumn(c, F.floor(F.col(order) / F.lit(chunk)))
+    base = materialize(df.withColumn(c, F.floor(F.col(order) / F.lit(chunk))))
     inner = Window.partitionBy(*group, c).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_in_chunk", F.max(value).over(inner))
-    summary = staged.groupBy(*group, c).agg(F.max(value).alias("_chunk_max"))
+    staged = base.withColumn("_in_chunk", F.max(value).over(inner))
+    summary = base.groupBy(*group, c).agg(F.max(value).alias("_chunk_max"))
     carried_w = Window.partitionBy(*group).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*group, c, F.max("_chunk_max").over(carried_w).alias("_carried"))
     return (staged.join(carried, [*group, c], "left")
@@ -43,10 +45,10 @@ def dense_number(df: DataFrame, order: list[str], out: str, chunk: int = DEFAULT
     """
     *group, last = order
     c = "_chunk"
-    staged = df.withColumn(c, F.floor(F.col(last) / F.lit(chunk)))
+    base = materialize(df.withColumn(c, F.floor(F.col(last) / F.lit(chunk))))
     within = Window.partitionBy(*group, c).orderBy(last)
-    staged = staged.withColumn("_rn", F.row_number().over(within) - 1)
-    counts = staged.groupBy(*group, c).agg(F.count(F.lit(1)).alias("_n"))
+    staged = base.withColumn("_rn", F.row_number().over(within) - 1)
+    counts = base.groupBy(*group, c).agg(F.count(F.lit(1)).alias("_n"))
     # One row per chunk: small enough to order in a single task.
     start_w = Window.orderBy(*group, c).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*group, c, F.coalesce(F.sum("_n").over(start_w), F.lit(0)).alias("_start"))

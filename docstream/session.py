@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this package relies on. Element names that differ only in case are
 # separate keys of a document, so analysis must be case-sensitive.
@@ -68,3 +68,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for inputs read by several branches.
+
+    Writes a reliable checkpoint under the shared checkpoint folder (which
+    survives executor loss), so later stages read it instead of recomputing
+    the whole plan once per branch.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
