@@ -58,7 +58,14 @@ def converted_copies(spark: SparkSession, data_dir: str, topics: str | None = No
     records = feed(spark, data_dir)
     if topics:
         records = subscribe(records, topics)
-    return with_xml_document(decode(records))
+    return with_xml_document(decode(spread_for_cpu(records)))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy work when the scan has fewer
+    splits than cores (a small table); a large table already has enough."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 # ---- sources and decoding ----------------------------------------------------
