@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import json
-import sys
+import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docstream.functions.json import document_json
 from docstream.functions.words import split_words
 from docstream.functions.xml import root_name
 from docstream.sources.feed import POSITION
@@ -50,58 +46,39 @@ def field_equals(doc: Column, path: list[str], value: str) -> Column:
     return (F.schema_of_variant(at) == "STRING") & (F.variant_get(at, "$", "string") == F.lit(value))
 
 
-_SHAPE_SCHEMA = "path string, type string"
-
-# The per-document walk below runs in Python workers; ship its code with the
-# task so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _value_type(v) -> str:
-    if isinstance(v, dict):
-        return "object"
-    if isinstance(v, list):
-        return "array"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, (int, float)):
-        return "number"
-    if v is None:
-        return "null"
-    return "string"
-
-
-def _shapes(doc: dict) -> set[tuple[str, str]]:
-    """Every (path, type) pair of one document."""
-    found: set[tuple[str, str]] = set()
-    stack = [(k, v) for k, v in doc.items()]
-    while stack:
-        path, v = stack.pop()
-        found.add((path, _value_type(v)))
-        if isinstance(v, dict):
-            stack.extend((f"{path}.{k}", x) for k, x in v.items())
-        elif isinstance(v, list):
-            stack.extend((f"{path}[]", x) for x in v)
-    return found
-
-
-def _shape_rows(batches):
-    for pdf in batches:
-        paths, types = [], []
-        for text in pdf["json"]:
-            for p, t in _shapes(json.loads(text)):
-                paths.append(p)
-                types.append(t)
-        yield pd.DataFrame({"path": paths, "type": types})
+# Every value inside every document, as (document, path, value): a recursive
+# walk with variant_explode, one level per step (keys joined by '.', '[]' after
+# an array step), then one row per path and value type with its document count.
+SCHEMA_PROFILE_SQL = """
+WITH RECURSIVE nodes(pid, path, v) AS (
+  SELECT d.pid, e.key, e.value FROM {docs} d, LATERAL variant_explode(d.doc) e
+  UNION ALL
+  SELECT n.pid, CASE WHEN e.key IS NULL THEN n.path || '[]' ELSE n.path || '.' || e.key END, e.value
+  FROM nodes n, LATERAL variant_explode(n.v) e
+)
+SELECT path,
+       CASE WHEN schema_of_variant(v) LIKE 'OBJECT%' THEN 'object'
+            WHEN schema_of_variant(v) LIKE 'ARRAY%' THEN 'array'
+            WHEN schema_of_variant(v) = 'STRING' THEN 'string'
+            WHEN schema_of_variant(v) = 'BOOLEAN' THEN 'boolean'
+            WHEN schema_of_variant(v) = 'VOID' THEN 'null'
+            ELSE 'number' END AS type,
+       count(DISTINCT pid) AS documents
+FROM nodes GROUP BY 1, 2
+"""
 
 
 def schema_profile(converted: DataFrame) -> DataFrame:
     """Field paths and value types of accepted documents, with document counts.
 
-    Paths join keys with ``.`` and mark each array step with ``[]``. Each task
-    walks its own documents and emits each (path, type) once per document; the
-    counting is an ordinary partial aggregation.
+    Paths join keys with ``.`` and mark each array step with ``[]``. The walk is
+    a recursive query in Spark SQL; its depth is that of the deepest document,
+    so the engine's guard on the number of recursion rows is lifted for it.
     """
-    texts = converted.where(F.col("reason").isNull()).select(document_json(F.col("doc")).alias("json"))
-    return (texts.mapInPandas(_shape_rows, _SHAPE_SCHEMA)
-            .groupBy("path", "type").agg(F.count(F.lit(1)).alias("documents")))
+    spark = converted.sparkSession
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    docs = converted.where(F.col("reason").isNull()).select(
+        F.concat_ws(":", *[F.col(c).cast("string") for c in POSITION]).alias("pid"), "doc")
+    view = f"profile_docs_{uuid.uuid4().hex[:12]}"
+    docs.createOrReplaceTempView(view)
+    return spark.sql(SCHEMA_PROFILE_SQL.format(docs=view))
