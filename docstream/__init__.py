@@ -8,5 +8,3 @@ The package is organised by role:
 * ``streaming`` Structured Streaming jobs built from the operators.
 * ``plans``     ready-made jobs over a folder of tables, one function per job.
 """
-
-__all__ = ["session"]
