@@ -31,6 +31,7 @@ def _text(c: Column) -> Column:
 
 
 def family_columns(prefix: str | None = None) -> list[Column]:
+    """The family fields, optionally taken from a struct column ``prefix``."""
     return [F.col(f"{prefix}.{c}" if prefix else c).alias(c) for c in FAMILY_FIELDS]
 
 

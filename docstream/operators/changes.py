@@ -31,6 +31,7 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
+    """Distinct changes whose id can address a document."""
     return distinct_changes(changes).where(~blank_id(F.col("id")))
 
 

@@ -64,28 +64,34 @@ def string_range_scan(spark: SparkSession, data_dir: str, lo: str = "B", hi: str
 
 
 def filter_by_nested_field(spark: SparkSession, data_dir: str, name: str = DEFAULT_CHILD_NAME) -> DataFrame:
+    """Families with at least one child named ``name`` (exact), with the number of such children."""
     return collection.with_child_named(_docs(spark, data_dir), name)
 
 
 def family_children_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per child: list position, name, gender, grade and pet count."""
     return collection.children_rows(_docs(spark, data_dir))
 
 
 def family_pets_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per pet with the positions of its child and of the pet."""
     return collection.pet_rows(_docs(spark, data_dir))
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point reads of familydb/families: whether each requested id is stored, and its main fields."""
     requests = read_table(spark, data_dir, "doc_requests")
     return collection.lookup(requests, _docs(spark, data_dir), DATABASE, COLLECTION)
 
 
 def resource_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Database, collection and document resource paths of each point-read request."""
     r = read_table(spark, data_dir, "doc_requests")
     return r.select("request_id", *path_columns(F.col("database"), F.col("collection"), F.col("doc_id")))
 
 
 def existence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each distinct id named by a change is stored (exact match)."""
     ids = _changes(spark, data_dir).where(F.col("id").isNotNull()).select("id").distinct()
     return changes.existence(ids, _docs(spark, data_dir))
 
@@ -176,14 +182,17 @@ def _nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family documents assembled from the household, member and pet registry rows."""
     return _nested(spark, data_dir)
 
 
 def household_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each household and how many versions it had."""
     return nest.latest_households(read_table(spark, data_dir, "household_rows"))
 
 
 def docs_vs_households_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored families against the latest registry rows: missing ids and differing fields."""
     latest = nest.latest_households(read_table(spark, data_dir, "household_rows"))
     return collection.reconcile(_docs(spark, data_dir), latest)
 

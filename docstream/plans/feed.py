@@ -27,6 +27,7 @@ DEFAULT_GROUP = "xml-ingest"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic-record table, with the session set up for the conversion."""
     apply_job_conf(spark)
     return read_table(spark, data_dir, FEED)
 
@@ -45,6 +46,7 @@ def converted(spark: SparkSession, data_dir: str, topics: str | None = None) ->
 
 
 def accepted(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Distinct positions whose payload converted into a document."""
     return converted(spark, data_dir, topics).where(F.col("reason").isNull())
 
 
@@ -165,34 +167,42 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- message-log analytics -----------------------------------------------------
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions delivered more than once, with their copy counts."""
     return log.redelivered(feed(spark, data_dir).select(*POSITION))
 
 
 def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads sent at several positions (such as retries), with their first position."""
     return log.content_duplicates(feed(spark, data_dir))
 
 
 def latest_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted log: latest record per key and topic partition, deletions dropped."""
     return log.latest_per_key(feed(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset range, missing offsets and gaps of each topic partition."""
     return log.offset_gaps(feed(spark, data_dir))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records more than ten minutes behind earlier records of their partition."""
     return log.late_records(distinct_positions(feed(spark, data_dir).select(*POSITION, "timestamp")))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest commit, log end and lag per consumer group and topic partition."""
     return log.consumer_lag(read_table(spark, data_dir, "group_offsets"), feed(spark, data_dir))
 
 
 def resume_from_group_offsets(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Where each topic partition resumes for ``group`` and how many records remain."""
     return log.resume_positions(read_table(spark, data_dir, "group_offsets"), feed(spark, data_dir), group)
 
 
 def top_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten keys with the most records and their share, to expose hot keys."""
     return log.top_keys(distinct_positions(feed(spark, data_dir).select(*POSITION, "key")))
 
 
@@ -215,20 +225,25 @@ def records_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def root_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted documents per topic and root element: which message kinds arrive where."""
     return documents.root_counts(converted_copies(spark, data_dir))
 
 
 def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path and value type of the documents, with document counts."""
     return documents.schema_profile(converted(spark, data_dir))
 
 
 def approx_distinct_keys_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keys per topic, from a fixed-size sketch."""
     return sketch.distinct_keys(feed(spark, data_dir))
 
 
 def approx_payload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile payload size per topic."""
     return sketch.payload_size_quantiles(feed(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys carrying at least 5% of their topic's keyed records, with their shares."""
     return sketch.heavy_keys(distinct_positions(feed(spark, data_dir).select(*POSITION, "key")))

@@ -12,4 +12,5 @@ _HERE = Path(__file__).parent
 
 
 def load_all() -> dict[str, str]:
+    """Every SQL statement of this folder, by job name."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
