@@ -46,11 +46,17 @@ def read_collection(spark: SparkSession, path: str, before_load: int | None = No
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a result to a new table (never over a table being read)."""
-    w = df.write.mode("overwrite")
+    """Write a result table.
+
+    Without ``partition_by`` the table must be new: an existing path is an
+    error, never replaced. With it, only the partitions this write produces
+    are replaced (a replayed batch rewrites its own partition).
+    """
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    w.parquet(path)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(path))
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 # ---- queries on a typed family collection -----------------------------------
@@ -117,7 +123,7 @@ def document_json(docs: DataFrame) -> Column:
 def export_json_lines(docs: DataFrame, path: str) -> DataFrame:
     """Write one compact JSON object per document as text files under ``path``."""
     lines = docs.select("id", document_json(docs).alias("json"))
-    lines.select("json").write.mode("overwrite").text(path)
+    lines.select("json").write.mode("errorifexists").text(path)
     return lines
 
 
@@ -129,7 +135,7 @@ def write_clustered(docs: DataFrame, path: str, column: str, files: int | None =
     """
     n = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (docs.repartitionByRange(n, F.col(column)).sortWithinPartitions(column)
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 
 
 def range_scan(spark: SparkSession, path: str, column: str, lo: str, hi: str) -> DataFrame:

@@ -109,8 +109,8 @@ def xml_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions whose payload cannot be converted, with payload and reason.
 
-    The rows are written to a rejects table (overwritten, so a rerun does not
-    duplicate them) and read back from it.
+    The rows are written to a new rejects table of this run (a rerun writes
+    its own table and never appends to an earlier one) and read back from it.
     """
     rejects = (converted_copies(spark, data_dir).where(F.col("reason").isNotNull())
                .select(*POSITION, F.col("value_text").alias("payload"), "reason").distinct())
