@@ -127,14 +127,18 @@ def export_json_lines(docs: DataFrame, path: str) -> DataFrame:
     return lines
 
 
-def write_clustered(docs: DataFrame, path: str, column: str, files: int | None = None) -> None:
+def write_clustered(docs: DataFrame, path: str, column: str, files: int | None = None,
+                    tie_breaker: str = "id") -> None:
     """Write a copy sorted and range-clustered by ``column``.
 
     Each file then covers one narrow range of ``column``, and Parquet min/max
     statistics let a range filter skip the files and row groups outside it.
+    Ranges are cut on (``column``, ``tie_breaker``), so one very common value
+    is spread over several files instead of landing in a single task.
     """
     n = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (docs.repartitionByRange(n, F.col(column)).sortWithinPartitions(column)
+    (docs.repartitionByRange(n, F.col(column), F.col(tie_breaker))
+     .sortWithinPartitions(column, tie_breaker)
      .write.mode("errorifexists").parquet(path))
 
 

@@ -37,3 +37,19 @@ def test_payloads_not_shuffled_for_small_outputs(spark):
     plan = _plan(feed.sequential_names(spark, data_dir("sf0.001")))
     for exchange in [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]:
         assert "value" not in exchange
+
+
+def test_range_scan_reads_a_clustered_copy(spark, tmp_path):
+    from docstream.operators.collection import range_scan, write_clustered
+
+    # Made-up rows where one last name is very common.
+    rows = [(f"id{i}", "Hot" if i % 3 == 0 else f"N{i:04d}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "id string, lastName string")
+    write_clustered(docs, str(tmp_path / "c"), "lastName", files=6)
+    hot_files = spark.read.parquet(str(tmp_path / "c")).where("lastName = 'Hot'").selectExpr(
+        "input_file_name() AS f").distinct().count()
+    assert hot_files > 1
+    df = range_scan(spark, str(tmp_path / "c"), "lastName", "B", "H")
+    assert "GreaterThanOrEqual(lastName,B)" in _plan(df) and "LessThan(lastName,H)" in _plan(df)
+    assert sorted(r.id for r in df.collect()) == []
+    assert range_scan(spark, str(tmp_path / "c"), "lastName", "H", "I").count() == 200
