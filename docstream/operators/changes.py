@@ -198,3 +198,20 @@ def insert_new_documents(target_ids: DataFrame, incoming: DataFrame, order: list
     outcomes = (incoming.select(*order, "id").distinct().join(won, ["id", *order], "left")
                 .select(*order, "id", F.coalesce("_o", F.lit("exists")).alias("outcome")))
     return new_rows, outcomes
+
+
+def id_variants(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Ids that differ only in case or surrounding spaces.
+
+    Loads match ids exactly, so such variants become separate documents. One
+    row per normalised id (trimmed, lower-cased) that has two or more distinct
+    spellings among stored and incoming ids: the spellings in code-point order
+    and how many of them are stored.
+    """
+    ids = (stored.select("id", F.lit(True).alias("stored"))
+           .unionByName(incoming.where(~blank_id(F.col("id"))).select("id", F.lit(False).alias("stored")))
+           .groupBy("id").agg(F.max("stored").alias("stored")))
+    return (ids.groupBy(F.lower(F.trim("id")).alias("normalized_id"))
+            .agg(F.sort_array(F.collect_list("id")).alias("variants"),
+                 F.count_if("stored").alias("stored_variants"))
+            .where(F.size("variants") > 1))

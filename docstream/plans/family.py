@@ -294,3 +294,8 @@ def typed_feed_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     collection.write_load(inserted.select(*DOC_COLUMNS), path, 0)
     checked.unpersist()
     return collection.read_collection(spark, path).select(*FAMILY_FIELDS, _source())
+
+
+def id_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and incoming ids that differ only in case or surrounding spaces."""
+    return changes.id_variants(_docs(spark, data_dir), _changes(spark, data_dir))
