@@ -24,6 +24,8 @@ INTAKE_TOPICS = "family-intake,family-intake-retry"
 DEFAULT_SUBSCRIPTION = "family-intake,family-intake-retry,family-intake"
 DEFAULT_LAST_NAME = "Sovbec"
 DEFAULT_GROUP = "xml-ingest"
+# Prefix of the sequential names given to converted records (KSdoc0, KSdoc1, ...).
+RECORD_NAME_PREFIX = "KSdoc"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,7 @@ def sequential_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """KSdoc0, KSdoc1, ... over accepted positions in position order, without gaps."""
     keys = converted_copies(spark, data_dir).where(F.col("reason").isNull()).select(*POSITION).distinct()
     numbered = scan.dense_number(keys, POSITION, "_n")
-    return numbered.select(*POSITION, F.concat(F.lit("KSdoc"), F.col("_n").cast("string")).alias("name"))
+    return numbered.select(*POSITION, F.concat(F.lit(RECORD_NAME_PREFIX), F.col("_n").cast("string")).alias("name"))
 
 
 def filter_by_field(spark: SparkSession, data_dir: str, value: str = DEFAULT_LAST_NAME) -> DataFrame:
