@@ -58,3 +58,18 @@ def test_batches_create_each_id_once(spark, tmp_path):
         write_batch_to_store(half, lambda: FolderStore(root), "familydb", "families", tasks=4)
     stored = os.listdir(os.path.join(root, "familydb", "families"))
     assert len(stored) == docs.select("id").distinct().count()
+
+
+def test_stream_into_store(spark, tmp_path):
+    from docstream.sources.feed import read_message_files
+    from docstream.streaming.store_sink import start_store_sink
+
+    root = str(tmp_path / "store")
+    os.makedirs(root)
+    spark.read.parquet(f"{data_dir('odd')}/feed_messages.parquet").write.parquet(str(tmp_path / "landing" / "a"))
+    records = read_message_files(spark, str(tmp_path / "landing" / "*"), stream=True)
+    query = start_store_sink(records, lambda: FolderStore(root), "familydb", "families",
+                             str(tmp_path / "checkpoint"), processing_time=None)
+    query.awaitTermination()
+    ids = with_ids(feed.accepted(spark, data_dir("odd"))).select("id").distinct().count()
+    assert len(os.listdir(os.path.join(root, "familydb", "families"))) == ids
