@@ -1,4 +1,4 @@
--- Outcome of every distinct change, judged against the collection just before it.
+-- Outcome of every distinct change, decided against the collection just before it.
 WITH c AS (SELECT DISTINCT * FROM family_changes WHERE id IS NOT NULL AND trim(id, ' ') <> ''),
 m AS (SELECT *, last_value(CASE WHEN op IN ('create', 'delete') THEN op END IGNORE NULLS)
                 OVER (PARTITION BY id ORDER BY changed_at, change_id
