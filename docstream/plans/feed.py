@@ -87,13 +87,19 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- conversion --------------------------------------------------------------
 
 def xml_to_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schemaless document (JSON text) or reject reason per distinct position."""
-    return converted(spark, data_dir).select(*POSITION, document_json(F.col("doc")).alias("doc"), "reason")
+    """Schemaless document (JSON text) or reject reason per distinct position.
+
+    Converted where read; copies are removed on the compact JSON, which is
+    smaller than the XML it came from.
+    """
+    return (converted_copies(spark, data_dir)
+            .select(*POSITION, document_json(F.col("doc")).alias("doc"), "reason").distinct())
 
 
 def document_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical compact JSON text of each accepted document."""
-    return accepted(spark, data_dir).select(*POSITION, document_json(F.col("doc")).alias("json"))
+    return (converted_copies(spark, data_dir).where(F.col("reason").isNull())
+            .select(*POSITION, document_json(F.col("doc")).alias("json")).distinct())
 
 
 def json_to_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +163,7 @@ def batch_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFra
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each accepted document's JSON text, split on single spaces."""
-    docs = accepted(spark, data_dir)
-    return documents.tokens(docs, document_json(F.col("doc")))
+    return documents.tokens(document_to_json(spark, data_dir), F.col("json"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
