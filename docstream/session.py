@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,13 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a folder is made and
-    registered as the checkpoint folder.
+    when neither is set in a local session, where all tasks share one disk, a
+    folder is made and registered as the checkpoint folder; a cluster needs the
+    setting.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         base = tempfile.mkdtemp(prefix="docstream-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
@@ -69,6 +76,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application.
+
+    Workers on other machines, or started in another folder, may not have it.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _SHIPPED:
+        package = Path(__file__).resolve().parent
+        if package.is_dir():  # already inside a shipped archive otherwise
+            spark.sparkContext.addPyFile(shutil.make_archive(
+                f"{tempfile.mkdtemp(prefix='docstream-')}/docstream", "zip", package.parent, package.name))
+        _SHIPPED.add(application)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for inputs read by several branches.
 
