@@ -80,7 +80,9 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": repeats,
     }
-    return hashed.withColumns({k: v.cast("long") for k, v in measures.items()}).drop("_words", "_lines", "_windows")
+    # Leaves through a generator: a filter on measurements would otherwise move below and take them again per word.
+    row = F.struct(*[v.cast("long").alias(k) for k, v in measures.items()])
+    return hashed.select(*docs.columns, F.inline(F.array(row)))
 
 
 def with_failures(measured: DataFrame) -> DataFrame:
