@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ FAMILY_SCHEMA = (
     "address STRUCT<state: STRING, county: STRING, city: STRING>, "
     "isRegistered BOOLEAN"
 )
+# Read as text, so that only the words true and false are taken for it.
+_READ_SCHEMA = FAMILY_SCHEMA.replace("isRegistered BOOLEAN", "isRegistered STRING")
 
 # The root element a family message must have, alone and without a prefix.
 FAMILY_ROOT = "family"
@@ -30,9 +34,35 @@ def _text(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def family_columns(prefix: str | None = None) -> list[Column]:
-    """The family fields, optionally taken from a struct column ``prefix``."""
-    return [F.col(f"{prefix}.{c}" if prefix else c).alias(c) for c in FAMILY_FIELDS]
+def _at(value: Column, *path: str) -> Column:
+    return F.try_variant_get(value, "$" + "".join(f".{p}" for p in path), "variant")
+
+
+def _plain(value: Column, *fields: str) -> Column:
+    """True when each field is missing or holds one text, without elements inside."""
+    def fits(field: Column) -> Column:
+        kind = F.schema_of_variant(field)
+        return F.coalesce(~kind.startswith("ARRAY") & (
+            ~kind.startswith("OBJECT") | _at(field, "content").isNotNull()), F.lit(True))
+
+    return reduce(Column.__and__, [fits(_at(value, f)) for f in fields])
+
+
+def _each(value: Column) -> Column:
+    """The occurrences of an element that may occur once or more."""
+    return F.when(F.schema_of_variant(value).startswith("ARRAY"), value.try_cast("array<variant>")).otherwise(
+        F.array(value))
+
+
+def _fits_schema(family: Column) -> Column:
+    """Whether the texts of a schemaless family document are where the schema has them."""
+    people = lambda name, *fields: F.coalesce(F.forall(_each(_at(family, name)), lambda p: _plain(p, *fields)),
+                                              F.lit(True))
+    return (_plain(family, "id", "lastName", "district", "isRegistered")
+            & ~F.coalesce(F.schema_of_variant(_at(family, "address")).startswith("ARRAY"), F.lit(False))
+            & _plain(_at(family, "address"), "state", "county", "city")
+            & people("parents", "familyName", "firstName")
+            & people("children", "familyName", "firstName", "gender", "grade"))
 
 
 def with_family_row(df: DataFrame, text_col: str = "value_text") -> DataFrame:
@@ -53,11 +83,17 @@ def with_family_row(df: DataFrame, text_col: str = "value_text") -> DataFrame:
     root_ok = (root_name(F.col("doc")) == FAMILY_ROOT) & single
     body = F.regexp_replace(text, DECLARATION, "")
     typed = F.from_xml(F.when(F.col("reason").isNull() & root_ok, body),
-                       f"{FAMILY_SCHEMA}, _corrupt_record STRING", _TYPED_OPTIONS)
-    staged = conv.withColumn("_root_ok", root_ok).withColumn("_fam", typed)
+                       f"{_READ_SCHEMA}, _corrupt_record STRING", _TYPED_OPTIONS)
+    family = _at(F.col("doc"), FAMILY_ROOT)
+    staged = (conv.withColumn("_root_ok", root_ok).withColumn("_fam", typed)
+              .withColumn("_fits", _fits_schema(family))
+              .withColumn("_has_address", F.coalesce(
+                  F.schema_of_variant(_at(family, "address")).startswith("OBJECT"), F.lit(False))))
+    registered = F.lower(F.trim(_text(F.col("_fam.isRegistered"))))
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(~F.col("_root_ok"), F.lit("not_a_family"))
-              .when(F.col("_fam._corrupt_record").isNotNull(), F.lit("malformed")))
+              .when(F.col("_fam._corrupt_record").isNotNull() | ~F.col("_fits")
+                    | ~F.coalesce(registered, F.lit("false")).isin("true", "false"), F.lit("malformed")))
     children = F.transform(
         F.col("_fam.children"),
         lambda c: F.struct(_text(c["familyName"]).alias("familyName"),
@@ -77,9 +113,9 @@ def with_family_row(df: DataFrame, text_col: str = "value_text") -> DataFrame:
         "district": _text(F.col("_fam.district")),
         "parents": parents,
         "children": children,
-        "address": F.when(address.isNotNull(), F.struct(
+        "address": F.when(F.col("_has_address"), F.struct(
             *[_text(address[f]).alias(f) for f in ("state", "county", "city")])),
-        "isRegistered": F.coalesce(F.col("_fam.isRegistered"), F.lit(False)),
+        "isRegistered": F.coalesce(registered == "true", F.lit(False)),
     }
     out = staged.withColumn("_reason", reason)
     cols = [F.when(F.col("_reason").isNull(), v).alias(k) for k, v in fields.items()]

@@ -34,8 +34,6 @@ WRAPPER = "_w"
 DECLARATION = r"^\s*<\?xml[^>]*\?>"
 DOCUMENT_OPTIONS = {"attributePrefix": "", "valueTag": "content"}
 
-REJECT_REASONS = ("null_payload", "malformed", "not_a_document")
-
 
 def _wrapped(text: Column) -> Column:
     body = F.regexp_replace(text, DECLARATION, "")

@@ -45,7 +45,7 @@ def read_collection(spark: SparkSession, path: str, before_load: int | None = No
     return df
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
     """Write a result table.
 
     Without ``partition_by`` the table must be new: an existing path is an

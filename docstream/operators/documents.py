@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,12 +71,11 @@ def schema_profile(converted: DataFrame) -> DataFrame:
 
     Paths join keys with ``.`` and mark each array step with ``[]``. The walk is
     a recursive query in Spark SQL; its depth is that of the deepest document,
-    so the engine's guard on the number of recursion rows is lifted for it.
+    so the session's guards on recursion rows and levels are lifted.
     """
     spark = converted.sparkSession
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     docs = converted.where(F.col("reason").isNull()).select(
         F.concat_ws(":", *[F.col(c).cast("string") for c in POSITION]).alias("pid"), "doc")
-    view = f"profile_docs_{uuid.uuid4().hex[:12]}"
-    docs.createOrReplaceTempView(view)
-    return spark.sql(SCHEMA_PROFILE_SQL.format(docs=view))
+    return spark.sql(SCHEMA_PROFILE_SQL, docs=docs)

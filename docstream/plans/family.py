@@ -223,8 +223,8 @@ def family_document_workflow(spark: SparkSession, data_dir: str,
     new_docs = built.join(target.select("id"), "id", "left_anti").withColumn(
         "_ts", F.current_timestamp())
     collection.write_load(new_docs.select(*DOC_COLUMNS), path, 0)
-    result = collection.by_last_name(spark, collection.read_collection(spark, path), last_name)
-    return result.select(*FAMILY_FIELDS)
+    spark.catalog.recoverPartitions(f"`{db}`.`{COLLECTION}`")  # each load is a partition of the table
+    return collection.by_last_name(spark, spark.table(f"`{db}`.`{COLLECTION}`"), last_name).select(*FAMILY_FIELDS)
 
 
 # ---- schemaless collection --------------------------------------------------------

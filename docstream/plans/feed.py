@@ -56,20 +56,14 @@ def converted_copies(spark: SparkSession, data_dir: str, topics: str | None = No
     """Every record converted where it is read, redelivered copies included.
 
     For jobs whose output is small per position: they keep a few columns and
-    de-duplicate those, so payloads never cross the shuffle. Copies are
-    identical, so they convert identically.
+    de-duplicate those. Records are dealt by position first, which spreads the
+    conversion evenly however the files are cut and brings copies together, so
+    de-duplication needs no further shuffle. Copies convert identically.
     """
     records = feed(spark, data_dir)
     if topics:
         records = subscribe(records, topics)
-    return with_xml_document(decode(spread_for_cpu(records)))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy work when the scan has fewer
-    splits than cores (a small table); a large table already has enough."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return with_xml_document(decode(records.repartition(*POSITION)))
 
 
 # ---- sources and decoding ----------------------------------------------------

@@ -18,6 +18,8 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An object that repeats a key is valid JSON; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
