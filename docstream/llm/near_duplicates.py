@@ -94,8 +94,10 @@ def _common_values(sketches: DataFrame) -> dict[int, int]:
     common values last keeps the inverted lists short.
     """
     bucket = F.pmod("value", F.lit(VALUE_BUCKETS)).alias("bucket")
-    rows = (sketches.select(F.explode("sketch").alias("value")).select(bucket).groupBy("bucket").count().where(F.col("count") > 2)
-            .orderBy(F.desc("count"), "bucket").limit(COMMON_VALUES).collect())
+    # At most VALUE_BUCKETS rows; few tasks, as each sends its own most common ones.
+    counts = (sketches.select(F.explode("sketch").alias("value")).select(bucket)
+              .groupBy("bucket").count().where(F.col("count") > 2).coalesce(4))
+    rows = counts.orderBy(F.desc("count"), "bucket").limit(COMMON_VALUES).collect()
     return {r["bucket"]: r["count"] for r in rows}
 
 
