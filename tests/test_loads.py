@@ -32,7 +32,7 @@ def test_replayed_micro_batch_is_idempotent(spark, tmp_path):
               "reason string, outcome string")
     batch = spark.createDataFrame(rows, schema)
     for _ in range(2):
-        ingest_batch(batch, 3, tables, preview_rows=0)
+        ingest_batch(batch, 3, tables, "one", preview_rows=0)
         assert read_collection(spark, tables.collection).count() == 25
         assert spark.read.parquet(tables.outcomes).count() == 28
         assert spark.read.parquet(tables.rejects).count() == 2
