@@ -68,6 +68,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(SCHEMA).parquet(path)
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = files.groupBy("shard").agg(F.sum("n_tokens").alias("size")).select(
-        "shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))  # one row per file
-    return files.join(shards, "shard").select(
+        "shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    # Two numbers per file, and a file holds millions of tokens: broadcast, so that token lists stay where read.
+    return files.join(F.broadcast(shards), "shard").select(
         "doc_id", "source", "lang", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "tokens")
