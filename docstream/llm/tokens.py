@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 ID_BYTES = 4
 REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
-SENTENCE_MARKS = ".,;:!?"
+MARKS = string.punctuation.replace("'", "")  # an apostrophe may start a token with letters
 
 
 def tokenizer_file(name: str) -> str:
@@ -58,7 +59,7 @@ class Encoder:
         return [joined[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        stems = {word: word.rstrip(SENTENCE_MARKS) for word in words}
+        stems = {word: word.rstrip(MARKS) for word in words}
         letters = list({s for s in stems.values() if s.isalpha()})
         found = dict(zip(letters, self._letter_words(letters))) if letters else {}
         marks = list({word[len(s):] for word, s in stems.items() if s in found} - {""})
