@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from docstream.llm.tokens import encoder, id_lists, text_bytes
 
 SCHEMA = "doc_id long, source string, lang string, shard int, shard_start long, n_tokens long, tokens array<int>"
+ROWS_AT_ONCE = 1000
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -43,7 +44,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, shard, start = encoder(tokenizer).ids, TaskContext.get().partitionId(), 0
-        for batch in batches:
+        parts = (batch.slice(a, ROWS_AT_ONCE) for batch in batches for a in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for batch in parts:
             lists = id_lists([ids(text or "") + end for text in batch.column("text").to_pylist()])
             n = lists.value_lengths().to_numpy().astype("i8")
             starts = start + n.cumsum() - n

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 LONGEST_REMEMBERED = 64
 MARKS = string.punctuation.replace("'", "")  # an apostrophe may start a token with letters
 
