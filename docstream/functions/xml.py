@@ -51,6 +51,28 @@ def well_formed(text: Column) -> Column:
     return parsed_ok & ~text.rlike(f"</{WRAPPER}\\s*>")
 
 
+# Parts in which nothing is mended, and the DOCTYPE declaration with its internal subset.
+_VERBATIM = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_DOCTYPE = (rf"""<!DOCTYPE(?:[^\[>"']++|{_QUOTED})*+"""
+            rf"""(?:\[(?:<!--.*?-->|<\?.*?\?>|[^\]"'<]++|{_QUOTED}|<)*+\]\s*+)?+>""")
+_BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
+
+
+def mended(text: Column) -> Column:
+    """``text`` without DOCTYPE declarations and with each bare ``&`` escaped.
+
+    An ``&`` is bare unless it begins a predefined entity or a numeric character
+    reference. Comments and CDATA sections stay as they are.
+    """
+    special = F.lit(f"(?s){_VERBATIM}|{_DOCTYPE}")
+    between = F.transform(F.split(text, f"(?s){_VERBATIM}|{_DOCTYPE}", -1),
+                          lambda part: F.regexp_replace(part, _BARE_AMPERSAND, "&amp;"))
+    kept = F.transform(F.regexp_extract_all(text, special, F.lit(0)),
+                       lambda part: F.when(part.startswith("<!DOCTYPE"), "").otherwise(part))
+    return F.array_join(F.zip_with(between, kept, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def with_xml_document(df: DataFrame, text_col: str = "value_text") -> DataFrame:
     """Add ``doc`` (VARIANT, null when rejected) and ``reason`` to ``df``.
 

@@ -125,54 +125,94 @@ def upsert_last(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.select("id", *DOC_FIELDS, "_ts").unionByName(written)
 
 
-def apply_in_order(stored: DataFrame, changes: DataFrame, chunk_seconds: int = 3600):
-    """Apply changes one at a time per id, in order of (changed_at, change_id).
+def decide_in_order(stored: DataFrame, changes: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Outcome of each valid change, applied one at a time per id by (changed_at, change_id).
 
     ``create`` inserts when absent, ``replace`` swaps the document when present,
     ``delete`` removes it when present. Whether an id is present before a change
     depends only on the last earlier create or delete of that id (else on the
-    stored collection), so the scan keeps just that. It runs in two levels:
-    within time chunks of ``chunk_seconds`` and across the small per-chunk
-    summary table, so a hot id is never ordered whole in one task.
+    stored collection), so the scan keeps just that. Changes are cut into
+    ``chunks`` ranges of about equal numbers of rows in (id, order); the scan runs
+    within each range and across a summary of one row per id and range, so a
+    busy id is never ordered whole in one task. No document takes part.
 
-    Returns ``(rows, outcomes)``: the collection afterwards (family fields and
-    ``_ts``) and one outcome per valid change.
+    Returns change_id, id, op, changed_at, outcome, whether the id is ``stored``,
+    and the range (``chunk``), ascending in the order of an id's changes.
     """
-    marks = F.when(F.col("op").isin("create", "delete"), F.col("op"))
-    ch = materialize(valid_changes(changes)
-                     .withColumn("_chunk", F.floor(F.unix_micros("changed_at") / F.lit(chunk_seconds * 1_000_000)))
-                     .withColumn("_mark", marks))
-    within = (Window.partitionBy("id", "_chunk").orderBy(*CHANGE_ORDER)
-              .rowsBetween(Window.unboundedPreceding, -1))
+    narrow = valid_changes(changes.select("change_id", "id", "op", "changed_at"))
+    keys = ["id", *CHANGE_ORDER]
+    ranged = narrow.repartitionByRange(chunks, *keys) if chunks else narrow.repartitionByRange(*keys)
+    ch = materialize(ranged.withColumn("chunk", F.spark_partition_id())
+                     .withColumn("_mark", F.when(F.col("op").isin("create", "delete"), F.col("op"))))
+    within = Window.partitionBy("id", "chunk").orderBy(*CHANGE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     ch = ch.withColumn("_prev_in", F.last("_mark", ignorenulls=True).over(within))
-    summary = ch.groupBy("id", "_chunk").agg(
+    summary = ch.groupBy("id", "chunk").agg(
         F.max_by("_mark", F.when(F.col("_mark").isNotNull(), _order())).alias("_chunk_last"))
-    across = Window.partitionBy("id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select("id", "_chunk",
-                             F.last("_chunk_last", ignorenulls=True).over(across).alias("_prev_chunk"))
-    stored_ids = stored.select("id", F.lit(True).alias("_stored"))
-    ch = (ch.join(carried, ["id", "_chunk"], "left").join(stored_ids, "id", "left"))
+    across = Window.partitionBy("id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("id", "chunk", F.last("_chunk_last", ignorenulls=True).over(across).alias("_prev_chunk"))
+    ch = (ch.join(carried, ["id", "chunk"], "left")
+          .join(stored.select("id", F.lit(True).alias("_stored")), "id", "left")
+          .withColumn("stored", F.coalesce("_stored", F.lit(False))))
     prev = F.coalesce("_prev_in", "_prev_chunk")
-    present = F.when(prev.isNull(), F.coalesce("_stored", F.lit(False))).otherwise(prev == "create")
+    present = F.when(prev.isNull(), F.col("stored")).otherwise(prev == "create")
     op = F.col("op")
     outcome = (F.when(op == "create", F.when(present, "exists").otherwise("created"))
                .when(op == "replace", F.when(present, "replaced").otherwise("not_found"))
                .when(op == "delete", F.when(present, "deleted").otherwise("not_found")))
-    decided = ch.withColumn("outcome", outcome)
-    outcomes = decided.select("change_id", "id", "op", "outcome")
-
-    final = decided.groupBy("id").agg(
-        F.max_by("_mark", F.when(F.col("_mark").isNotNull(), _order())).alias("_last_mark"),
-        F.max_by(_doc_struct(), F.when(F.col("outcome").isin("created", "replaced"), _order())
-                 ).alias("_w"))
-    merged = stored.withColumn("_in_store", F.lit(True)).join(final, "id", "full")
-    is_present = (F.when(F.col("_last_mark").isNotNull(), F.col("_last_mark") == "create")
-                  .otherwise(F.coalesce("_in_store", F.lit(False))))
-    wrote = F.col("_w").isNotNull()
-    rows = (merged.where(is_present)
-            .select("id", *[F.when(wrote, F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c) for c in DOC_FIELDS],
-                    F.when(wrote, F.col("_w.changed_at")).otherwise(F.col("_ts")).alias("_ts")))
-    return rows, outcomes
+    return ch.select("change_id", "id", "op", "changed_at", outcome.alias("outcome"), "stored", "chunk")
+
+
+def _with_documents(chosen: DataFrame, changes: DataFrame) -> DataFrame:
+    """``chosen`` (one row per change_id) with the documents of those changes."""
+    return chosen.join(changes.select("change_id", *DOC_FIELDS), "change_id").distinct()
+
+
+def apply_in_order(stored: DataFrame, changes: DataFrame, chunks: int | None = None):
+    """Apply changes one at a time per id, by the rules of ``decide_in_order``.
+
+    Returns ``(rows, outcomes)``: the collection afterwards (family fields and
+    ``_ts``) and one outcome per valid change. Only the documents of the changes
+    that count in the end are fetched.
+    """
+    decided = materialize(decide_in_order(stored, changes, chunks))
+    wrote = F.col("outcome").isin("created", "replaced")
+    last = (decided.where(wrote | (F.col("outcome") == "deleted")).groupBy("id")
+            .agg(F.max_by(F.struct("change_id", "changed_at", "outcome"), _order()).alias("_l")).select("id", "_l.*"))
+    written = _with_documents(last.where(wrote).select("id", "change_id", F.col("changed_at").alias("_ts")), changes)
+    columns = ["id", *DOC_FIELDS, "_ts"]
+    rows = stored.join(last.select("id"), "id", "left_anti").select(*columns).unionByName(written.select(*columns))
+    return rows, decided.select("change_id", "id", "op", "outcome")
+
+
+def document_versions(stored: DataFrame, changes: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Every version a document had, with the time span in which it was valid.
+
+    Versions are the stored documents and the results of all creates and
+    replaces that took effect, numbered from 1 per id in the order of the
+    changes, also across deletes. ``valid_to`` is the time of the change that
+    next replaced or deleted the version, null while it is current. Numbers and
+    ends are found within the ranges of ``decide_in_order`` and carried across.
+    """
+    events = materialize(decide_in_order(stored, changes, chunks)
+                         .where(F.col("outcome").isin("created", "replaced", "deleted")))
+    writes = F.col("outcome") != "deleted"
+    per_chunk = events.groupBy("id", "chunk").agg(F.count_if(writes).alias("_writes"), F.min("changed_at").alias("_first"))
+    chunk_order = Window.partitionBy("id").orderBy("chunk")
+    carried = per_chunk.select(
+        "id", "chunk", (F.sum("_writes").over(chunk_order) - F.col("_writes")).alias("_before"),
+        F.lead("_first").over(chunk_order).alias("_next_chunk"))
+    order = Window.partitionBy("id", "chunk").orderBy(*CHANGE_ORDER)
+    numbered = (events.withColumn("_n", F.count_if(writes).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_next", F.lead("changed_at").over(order)).where(writes)
+                .join(carried, ["id", "chunk"]))
+    changed = _with_documents(numbered.select(
+        "change_id", "id", (F.col("_before") + F.col("_n") + F.col("stored").cast("int")).alias("version"),
+        F.col("changed_at").alias("valid_from"), F.coalesce("_next", "_next_chunk").alias("valid_to")), changes)
+    ends = events.groupBy("id").agg(F.min("changed_at").alias("valid_to"))
+    first = stored.join(ends, "id", "left").withColumn("version", F.lit(1).cast("bigint")).withColumnRenamed(
+        "_ts", "valid_from")
+    columns = ["id", "version", *DOC_FIELDS, "valid_from", "valid_to"]
+    return first.select(*columns).unionByName(changed.select(*columns))
 
 
 def first_per_id(incoming: DataFrame, order: list[str], value: Column) -> DataFrame:

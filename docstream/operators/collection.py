@@ -115,6 +115,35 @@ def pet_rows(docs: DataFrame) -> DataFrame:
         "id", "child_index", F.col("pet_index").cast("int"), F.col("p.givenName").alias("givenName"))
 
 
+def enrollment(docs: DataFrame) -> DataFrame:
+    """Children of registered families per state, district and grade, with subtotals.
+
+    ``level`` tells the groups apart: grade, district, state and all; columns
+    that a level does not group by are null. ``families`` counts documents with
+    a child in the group. Each document is counted once per grade and once in
+    all, so subtotals come from the small table of groups.
+    """
+    grades = F.transform("children", lambda c: c["grade"])
+    per_grade = F.transform(F.array_distinct(grades), lambda g: F.struct(
+        F.lit("grade").alias("level"), g.alias("grade"),
+        F.size(F.filter(grades, lambda x: x.eqNullSafe(g))).alias("n")))
+    whole = F.array(F.struct(F.lit("district").alias("level"), F.lit(None).cast("int").alias("grade"),
+                             F.size("children").alias("n")))
+    state, district = F.col("address.state").alias("state"), F.col("district")
+    groups = (docs.where(F.col("isRegistered") & (F.size("children") > 0))
+              .select(state, district, F.inline(F.concat(whole, per_grade)))
+              .groupBy("level", "state", "district", "grade")
+              .agg(F.sum("n").alias("children"), F.count(F.lit(1)).alias("families")))
+    levels = F.when(F.col("level") == "grade", F.array(F.lit("grade"))).otherwise(
+        F.array(*map(F.lit, ("district", "state", "all"))))
+    within = lambda name, *levels: F.when(F.col("level").isin(*levels), F.col(name)).alias(name)
+    return (groups.withColumn("level", F.explode(levels))
+            .select("level", within("state", "grade", "district", "state"), within("district", "grade", "district"),
+                    "grade", "children", "families")
+            .groupBy("level", "state", "district", "grade")
+            .agg(F.sum("children").alias("children"), F.sum("families").alias("families")))
+
+
 def document_json(docs: DataFrame) -> Column:
     """Compact JSON of the family fields (not ``_ts``), nulls written as null."""
     return struct_json(F.struct(*[F.col(c) for c in FAMILY_FIELDS]))

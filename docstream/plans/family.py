@@ -78,6 +78,11 @@ def family_pets_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.pet_rows(_docs(spark, data_dir))
 
 
+def district_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children of registered families per district and grade, with subtotals."""
+    return collection.enrollment(_docs(spark, data_dir))
+
+
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point reads of familydb/families: whether each requested id is stored, and its main fields."""
     requests = read_table(spark, data_dir, "doc_requests")
@@ -172,6 +177,11 @@ def family_changes_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _apply(spark, data_dir)[1]
 
 
+def family_document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version a family document ever had and the time span in which it was valid."""
+    return changes.document_versions(_docs(spark, data_dir), _changes(spark, data_dir))
+
+
 # ---- registry rows -----------------------------------------------------------------
 
 def _nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +245,8 @@ def raw_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("id", F.parse_json(collection.document_json(docs)).alias("doc"))
 
 
-def _raw_insert(spark: SparkSession, data_dir: str):
+def raw_insert(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Load the converted intake documents beside the stored families; paths of the collection and its outcomes."""
     # Converted where read (copies are identical and count once), parsed once
     # for both writes below; payloads are never shuffled for de-duplication.
     ok = converted_copies(spark, data_dir, INTAKE_TOPICS).where(F.col("reason").isNull())
@@ -255,14 +266,14 @@ def _raw_insert(spark: SparkSession, data_dir: str):
 
 def insert_raw_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converted intake documents inserted where their id is not stored yet."""
-    path, _ = _raw_insert(spark, data_dir)
+    path, _ = raw_insert(spark, data_dir)
     return collection.read_collection(spark, path).select(
         "id", document_json(F.col("doc")).alias("doc"), _source())
 
 
 def write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of that load: created or exists per incoming position."""
-    _, outcomes_path = _raw_insert(spark, data_dir)
+    _, outcomes_path = raw_insert(spark, data_dir)
     return spark.read.parquet(outcomes_path).select(
         *POSITION, "id", "outcome", F.col("batch_id").cast("bigint"))
 

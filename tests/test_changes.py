@@ -59,13 +59,13 @@ def _py(v):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("chunk_seconds", [3600, 60])
-def test_apply_in_order(spark, folder, chunk_seconds):
+@pytest.mark.parametrize("chunks", [None, 50])
+def test_apply_in_order(spark, folder, chunks):
     store, outcomes = _simulate(folder)
     d = data_dir(folder)
     rows, got_outcomes = changes.apply_in_order(
         spark.read.parquet(f"{d}/family_docs.parquet"), spark.read.parquet(f"{d}/family_changes.parquet"),
-        chunk_seconds=chunk_seconds)
+        chunks=chunks)
     got = {r["id"]: {f: norm(r[f]) for f in [*FIELDS, "_ts"]} for r in rows.collect()}
     want = {i: {f: _py(v) for f, v in doc.items()} for i, doc in store.items()}
     assert json.dumps(got, sort_keys=True, default=str) == json.dumps(want, sort_keys=True, default=str)
@@ -79,6 +79,27 @@ def test_outcomes_job_covers_every_change(spark):
     assert got == outcomes
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("chunks", [None, 50])
+def test_document_versions(spark, folder, chunks):
+    d = data_dir(folder)
+    docs = pd.read_parquet(f"{d}/family_docs.parquet")
+    chg = pd.read_parquet(f"{d}/family_changes.parquet").drop_duplicates(subset=["change_id"])
+    _, outcomes = _simulate(folder)
+    want = {(r["id"], 1): [{f: _py(r[f]) for f in FIELDS}, _py(r["_ts"]), None] for r in docs.to_dict("records")}
+    newest = {i: 1 for i in docs["id"]}
+    for c in chg.sort_values(["changed_at", "change_id"]).to_dict("records"):
+        if outcomes[c["change_id"]] in ("replaced", "deleted"):
+            want[c["id"], newest[c["id"]]][2] = _py(c["changed_at"])
+        if outcomes[c["change_id"]] in ("created", "replaced"):
+            newest[c["id"]] = newest.get(c["id"], 0) + 1
+            want[c["id"], newest[c["id"]]] = [{f: _py(c[f]) for f in FIELDS}, _py(c["changed_at"]), None]
+    rows = changes.document_versions(spark.read.parquet(f"{d}/family_docs.parquet"),
+                                     spark.read.parquet(f"{d}/family_changes.parquet"), chunks).collect()
+    got = {(r.id, r.version): [{f: norm(r[f]) for f in FIELDS}, norm(r.valid_from), norm(r.valid_to)] for r in rows}
+    assert len(rows) == len(want) and got == want
+
+
 def test_insert_is_idempotent(spark):
     d = data_dir("odd")
     docs = spark.read.parquet(f"{d}/family_docs.parquet")
