@@ -215,12 +215,9 @@ def document_versions(stored: DataFrame, changes: DataFrame, chunks: int | None
     return first.select(*columns).unionByName(changed.select(*columns))
 
 
-def first_per_id(incoming: DataFrame, order: list[str], value: Column) -> DataFrame:
-    """Per id: ``value`` and order columns of its first row in ``order``."""
-    key = F.struct(*[F.col(c) for c in order])
-    return (incoming.groupBy("id").agg(F.min_by(F.struct(*[F.col(c) for c in order], value.alias("v")), key)
-                                       .alias("_f"))
-            .select("id", *[F.col(f"_f.{c}").alias(c) for c in order], F.col("_f.v").alias("doc")))
+def first_per_id(incoming: DataFrame, order: list[str]) -> DataFrame:
+    """The place (id and ``order`` columns) of each id's first row; no document takes part."""
+    return incoming.groupBy("id").agg(F.min(F.struct(*order)).alias("_f")).select("id", "_f.*")
 
 
 def insert_new_documents(target_ids: DataFrame, incoming: DataFrame, order: list[str]):
@@ -230,12 +227,13 @@ def insert_new_documents(target_ids: DataFrame, incoming: DataFrame, order: list
     copies of a row may occur and count once. Each id absent from
     ``target_ids`` is inserted once, with the document of its first row; the
     first row of such an id gets the outcome ``created``, every other row
-    ``exists``. Returns ``(new_rows, outcomes)``.
+    ``exists``. First rows are chosen without documents, which are then fetched
+    for them alone. Returns ``(new_rows, outcomes)``.
     """
-    first = first_per_id(incoming, order, F.col("doc"))
-    new_rows = first.join(target_ids.select("id"), "id", "left_anti")
-    won = new_rows.select("id", *order, F.lit("created").alias("_o"))
-    outcomes = (incoming.select(*order, "id").distinct().join(won, ["id", *order], "left")
+    positions = incoming.select("id", *order).distinct()
+    won = first_per_id(positions, order).join(target_ids.select("id"), "id", "left_anti")
+    new_rows = incoming.join(won, ["id", *order], "left_semi").dropDuplicates(["id"]).select("id", *order, "doc")
+    outcomes = (positions.join(won.withColumn("_o", F.lit("created")), ["id", *order], "left")
                 .select(*order, "id", F.coalesce("_o", F.lit("exists")).alias("outcome")))
     return new_rows, outcomes
 

@@ -1,4 +1,4 @@
-"""Jobs that load feed records into collections: by name, after repair, or as events."""
+"""Jobs on the feed and the collections together: named loads, repairs, events, erasure."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json
 from docstream.functions.xml import mended, with_xml_document
 from docstream.operators import changes, collection, events
+from docstream.operators.erase import erase, erasure_requests
 from docstream.plans.family import raw_insert
 from docstream.plans.feed import FEED, INTAKE_TOPICS, converted_copies
 from docstream.session import apply_job_conf, materialize, new_work_dir
@@ -16,6 +17,9 @@ from docstream.sources.feed import POSITION, read_message_files, read_table
 from docstream.streaming import ingest
 
 EVENTS_TOPIC = "family-events"
+# Tables that describe families, by what their rows are.
+FAMILY_TABLES = {"documents": "family_docs", "changes": "family_changes", "households": "household_rows",
+                 "members": "member_rows", "pets": "pet_rows", "messages": FEED}
 
 
 def feed_to_named_collection(spark: SparkSession, data_dir: str, database: str | None = None,
@@ -74,3 +78,18 @@ def apply_family_events(spark: SparkSession, data_dir: str) -> DataFrame:
     collection.write_table(decided, f"{work}/outcomes")
     collection.write_table(events.apply_events(docs, decided), f"{work}/collection")
     return spark.read.parquet(f"{work}/collection")
+
+
+def erase_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed per family whose deletion was asked for, from every table that describes it.
+
+    The tables are written anew without those rows, under a folder of this run.
+    """
+    apply_job_conf(spark)
+    tables = {kind: read_table(spark, data_dir, name) for kind, name in FAMILY_TABLES.items()}
+    left, report = erase(materialize(erasure_requests(tables["changes"])), tables)
+    work = new_work_dir(spark, "erasure")
+    for kind, rows in left.items():
+        collection.write_table(rows, f"{work}/{FAMILY_TABLES[kind]}.parquet")
+    collection.write_table(report, f"{work}/report")
+    return spark.read.parquet(f"{work}/report")

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 from pyspark import cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,10 +75,14 @@ def write_batch_to_store(batch: DataFrame, client_factory: Callable[[], Document
     accepted records. ``client_factory`` is called once per task, so one
     client serves all of a task's chunks.
     """
-    first = first_per_id(batch, POSITION, F.col("doc"))
-    spread = first.repartition(tasks, "id") if tasks else first.repartition("id")
-    spread.select("id", "doc").foreachPartition(
-        lambda rows: store_partition(rows, client_factory, database, collection))
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice below
+    try:
+        first = batch.join(first_per_id(batch, POSITION), ["id", *POSITION], "left_semi").dropDuplicates(["id"])
+        spread = first.repartition(tasks, "id") if tasks else first.repartition("id")
+        spread.select("id", "doc").foreachPartition(
+            lambda rows: store_partition(rows, client_factory, database, collection))
+    finally:
+        batch.unpersist()
 
 
 def start_store_sink(records: DataFrame, client_factory: Callable[[], DocumentStoreClient],

@@ -3,6 +3,7 @@
 import json
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from brute_xml import convert
 from conftest import data_dir, norm
 from docstream.functions.ids import with_ids
 from docstream.functions.xml import mended
+from docstream.operators.erase import erase, erasure_requests, ids_named
 from docstream.plans import feed, loads
 
 # Made up for the test: each faulty text and its repair.
@@ -77,3 +79,42 @@ def test_named_collection(spark):
     rows = loads.feed_to_named_collection(spark, d).collect()
     assert len(rows) == len({r.id for r in valid})
     assert {r.id: r.run for r in rows} == {r.id: 1 if r.id in first else 2 for r in valid}
+
+
+# Made up for the test: payloads and the ids they name.
+NAMED = [
+    ('<family id="A.1"><id> B.2 </id><ns:id>C.3</ns:id></family>', ["A.1", "B.2", "C.3"]),
+    ("<x familyId='A &amp; B' paid=\"no\" n:id = \"D\"><id><![CDATA[E]]></id>", ["A & B", "D", "E"]),
+    ('<a><!-- <b id="F"/> --><identity>G</identity><id><b>H</b></id><id>I</a>', ["I"]),
+    ("", []),
+]
+
+
+def test_ids_named(spark):
+    got = spark.createDataFrame(NAMED, "text string, want array<string>").select("text", "want", ids_named(F.col("text")).alias("got"))
+    for r in got.collect():
+        assert r.got == r.want, r.text
+
+
+def test_erase_families(spark):
+    d = data_dir("odd")
+    t = {kind: pd.read_parquet(f"{d}/{name}.parquet") for kind, name in loads.FAMILY_TABLES.items()}
+    asked = t["changes"][t["changes"].op == "delete"].id
+    asked = {i for i in asked if i is not None and i.strip(" ")}
+    texts = [("" if v is None else bytes(v).decode(), None if k is None else bytes(k).decode())
+             for k, v in zip(t["messages"].key, t["messages"].value)]
+    rows = {r.id: r for r in loads.erase_families(spark, d).collect()}
+    assert set(rows) == asked
+    for i, r in rows.items():
+        members = t["members"][t["members"].family_id == i].member_id
+        forms = (f'id="{i}"', f'familyId="{i}"', f"id='{i}'", f"<id>{i}</id>")
+        assert (r.documents, r.changes, r.households, r.members, r.pets, r.messages) == (
+            (t["documents"].id == i).sum(), ((t["changes"].id == i) & (t["changes"].op != "delete")).sum(),
+            (t["households"].family_id == i).sum(), len(members), t["pets"].member_id.isin(members).sum(),
+            sum(key == i or any(f in text for f in forms) for text, key in texts)), i
+    tables = {kind: spark.read.parquet(f"{d}/{name}.parquet") for kind, name in loads.FAMILY_TABLES.items()}
+    left, report = erase(erasure_requests(tables["changes"]), tables)
+    totals = report.select(*[F.sum(kind) for kind in tables if kind != "messages"]).first()
+    assert [tables[k].count() - left[k].count() for k in tables if k != "messages"] == list(totals)
+    again = erase(erasure_requests(left["changes"]), left)[1]
+    assert not again.where(" or ".join(f"{kind} > 0" for kind in tables)).count()

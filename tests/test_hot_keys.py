@@ -50,7 +50,7 @@ def _simulate(docs, chg):
 def test_hot_id_ordered_changes(spark):
     docs, chg = _made_up_rows()
     rows, outcomes = changes.apply_in_order(spark.createDataFrame(docs, SCHEMA_DOCS),
-                                            spark.createDataFrame(chg, SCHEMA_CHANGES), chunk_seconds=3600)
+                                            spark.createDataFrame(chg, SCHEMA_CHANGES), chunks=20)
     assert {r.id: r.lastName for r in rows.collect()} == _simulate(docs, chg)
     hot = pd.DataFrame([r.asDict() for r in outcomes.where("id = 'hot'").collect()])
     assert len(hot) == 1000

@@ -39,6 +39,12 @@ def test_payloads_not_shuffled_for_small_outputs(spark):
         assert "value" not in exchange
 
 
+def test_latest_records_are_chosen_without_payloads(spark):
+    plan = feed.latest_value_per_key(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    choice = plan[plan.index("max(offset"):]  # the branch that picks the latest offsets
+    assert "Join LeftSemi" in plan and "value#" not in choice.split("Relation")[0]
+
+
 def test_range_scan_reads_a_clustered_copy(spark, tmp_path):
     from docstream.operators.collection import range_scan, write_clustered
 
