@@ -86,8 +86,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         ids, shard = encoder(tokenizer).ids, TaskContext.get().partitionId()
         docs_of, pieces, encoded = [], [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                whole = ids(text or "") + end
+            for doc_id, encoded_text in zip(batch.column("doc_id").to_pylist(), ids(batch.column("text").to_pylist())):
+                whole = encoded_text + end
                 cut = [whole[a:a + full] for a in range(0, len(whole), full)]
                 docs_of += [doc_id] * len(cut)
                 pieces += range(len(cut))

@@ -28,7 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer).ids
         for batch in batches:
-            n = [len(ids(text or "")) // ID_BYTES for text in batch.column("text").to_pylist()]
+            n = [len(x) // ID_BYTES for x in ids(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"), batch.column("lang"),
                  pa.array([version] * len(n), pa.string()), pa.array(n, pa.int64())],

@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         ids, shard, start = encoder(tokenizer).ids, TaskContext.get().partitionId(), 0
         parts = (batch.slice(a, ROWS_AT_ONCE) for batch in batches for a in range(0, batch.num_rows, ROWS_AT_ONCE))
         for batch in parts:
-            lists = id_lists([ids(text or "") + end for text in batch.column("text").to_pylist()])
+            lists = id_lists([x + end for x in ids(batch.column("text").to_pylist())])
             n = lists.value_lengths().to_numpy().astype("i8")
             starts = start + n.cumsum() - n
             start += int(n.sum())

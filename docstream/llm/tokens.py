@@ -8,6 +8,8 @@ import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 ID_BYTES = 4
 REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
+CHARACTERS_AT_ONCE = 1 << 20
 MARKS = string.punctuation.replace("'", "")  # an apostrophe may start a token with letters
 
 
@@ -30,12 +33,13 @@ class Encoder:
 
     Tokenizers that drop white space and mark word ends encode each word on its
     own, so the ids of words seen before are remembered (a bounded number of
-    them). Other tokenizers encode each text as a whole.
+    them) and those of new words are worked out together for many texts. Other
+    tokenizers encode each text as a whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
@@ -44,44 +48,61 @@ class Encoder:
             vocabulary = self.tokenizer.get_vocab()
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            # Words of a-z are in normal form already and only need parting at the spaces.
+            self.for_plain_words = Tokenizer.from_file(path)
+            self.for_plain_words.normalizer = normalizers.Sequence([])
+            self.for_plain_words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known: dict[str, bytes] = {}
 
-    def _plain(self, texts: list[str]) -> list[bytes]:
+    def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
-    def _letter_words(self, words: list[str]) -> list[bytes]:
+    def _letter_words(self, words: list[str], tokenizer) -> dict[str, bytes]:
         """Ids of words of letters only, encoded as one text and cut at the word ends."""
-        joined = self._plain([" ".join(words)])[0]
-        cuts = (np.flatnonzero(self.ends_word[np.frombuffer(joined, "<u4")]) + 1) * ID_BYTES
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist() if len(ids) else []
         if len(cuts) != len(words):  # lower-casing split a letter into several characters
-            return self._plain(words)
-        return [joined[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+            return dict(zip(words, self._whole(words)))
+        joined = ids.tobytes()
+        return {word: joined[a:b] for word, a, b in zip(words, [0, *cuts], cuts)}
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         stems = {word: word.rstrip(MARKS) for word in words}
-        letters = list({s for s in stems.values() if s.isalpha()})
-        found = dict(zip(letters, self._letter_words(letters))) if letters else {}
-        marks = list({word[len(s):] for word, s in stems.items() if s in found} - {""})
-        tails = dict(zip(marks, self._plain(marks))) | {"": b""}
+        letters = {s for s in stems.values() if s.isalpha()}
+        plain = {s for s in letters if s.isascii()}
+        found = self._letter_words(list(plain), self.for_plain_words)
+        found |= self._letter_words(list(letters - plain), self.tokenizer)
+        marks = list({word[len(s):] for word, s in stems.items() if s in found})
+        tails = dict(zip(marks, self._whole(marks)))
         other = [word for word, s in stems.items() if s not in found]
         return {word: found[s] + tails[word[len(s):]] for word, s in stems.items() if s in found} | dict(
-            zip(other, self._plain(other)))
+            zip(other, self._whole(other)))
 
-    def ids(self, text: str) -> bytes:
-        if not self.by_word or "<|" in text:  # the text may spell a special token
-            return self._plain([text])[0]
+    def _together(self, texts: list[str]) -> list[bytes]:
+        # A text that may spell a special token is no row of plain words.
+        alone = {i: self._whole([text])[0] for i, text in enumerate(texts) if not self.by_word or "<|" in text}
         # Only A-Z changes here; the tokenizer lower-cases the other letters itself.
-        words = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-        words = words.replace("\n", " ").split(" ")
-        unseen = set(words).difference(self.known)
-        if not unseen:
-            return b"".join(map(self.known.__getitem__, words))
-        learned = self._learn(unseen)
-        out = b"".join([self.known.get(w) if w in self.known else learned[w] for w in words])
-        if len(self.known) + len(learned) > REMEMBERED_WORDS:
-            self.known.clear()
-        self.known.update((w, i) for w, i in learned.items() if len(w) <= LONGEST_REMEMBERED)
+        words = [[] if i in alone else text.encode("utf-8", "surrogatepass").lower()
+                 .decode("utf-8", "surrogatepass").replace("\n", " ").split(" ") for i, text in enumerate(texts)]
+        met = set().union(*words)
+        unseen = met.difference(self.known)
+        if len(self.known) + len(unseen) > REMEMBERED_WORDS:  # words met again are likely to come once more
+            self.known = {word: self.known[word] for word in met - unseen}
+        if unseen:
+            self.known |= self._learn(unseen)
+        out = [alone[i] if i in alone else b"".join(map(self.known.__getitem__, w)) for i, w in enumerate(words)]
+        for word in unseen:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+        return out
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each whole text; a null text counts as empty."""
+        out: list[bytes] = []
+        parts = np.cumsum([len(text or "") for text in texts]) // CHARACTERS_AT_ONCE
+        for _, part in groupby(zip(parts.tolist(), texts), key=itemgetter(0)):
+            out += self._together([text or "" for _, text in part])
         return out
 
 
