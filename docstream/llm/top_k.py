@@ -61,7 +61,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, tile_rows: int
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("*", tile_of(query_tiles).alias("query_tile"), every(tiles).alias("tile"))
     # New aliases: both sides may come from one table, whose columns a cogroup would take for the same.
-    right = candidates.select(*[F.col(c).alias(c) for c in ("vec_id", "vector")]).select("*", tile_of(tiles).alias("tile"), every(query_tiles).alias("query_tile"))
+    right = (candidates.select(*[F.col(c).alias(c) for c in ("vec_id", "vector")])
+             .select("*", tile_of(tiles).alias("tile"), every(query_tiles).alias("query_tile")))
 
     def select(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), "i8")]
