@@ -2,10 +2,10 @@
 
 One hash function orders all shingles; a document's sketch is the smallest
 hashes of its set. Inverted lists of sketch values find documents that overlap,
-an estimate from the sketches of each pair drops most of the others, and the
-full sets decide. Within a list documents are compared with one of its members
-at a time and linked groups shrink to one component, so work grows with the
-lists' lengths and not with the number of pairs in them.
+and the full sets decide. First the documents of a list are compared with its most
+central one, which joins most of a large group at a cost that grows with the
+list's length. Then all documents of a list that are still in different
+components are compared with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ SHARED = 16  # sketch values that two similar documents have in common, but for
 PARTNERS = 4
 COMMON_VALUES = 1 << 16
 VALUE_BUCKETS = 1 << 22
+BLOCK_SHINGLES = 1 << 20  # 8 MB of a block's side in a Python worker
+SPREAD = 16  # parts of a large side, so that one group of documents keeps many tasks busy
+SPREAD_DOCUMENTS = 128
 REMEMBERED_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -191,6 +194,56 @@ def _linked(percent: int) -> Column:
     return 100 * F.col("shared") >= percent * F.col("united")
 
 
+def _apart(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents of the lists that hold several components, grouped by the largest component of their list."""
+    members = lists.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    mixed = (members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
+             .agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    return (members.join(mixed.select("value", F.col("main.component").alias("main")), "value")
+            .select("main", "doc_id", "n_shingles", "component").distinct())
+
+
+def _links_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each group of ``apart``; one per document and component.
+
+    Documents outside the main component are compared with all of the group,
+    in blocks of bounded size.
+    """
+    other = F.col("component") != F.col("main")
+    parts = lambda docs, shingles: F.greatest(F.ceil(shingles / BLOCK_SHINGLES), F.least(
+        F.lit(SPREAD), F.ceil(docs / SPREAD_DOCUMENTS))).cast("int")
+    sizes = apart.groupBy("main").agg(
+        parts(F.count("*"), F.sum("n_shingles")).alias("rows"),
+        parts(F.count_if(other), F.sum(F.when(other, F.col("n_shingles")))).alias("columns"))
+    part = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    as_row = F.transform(every("columns"), lambda c: F.struct(part("rows").alias("r"), c.alias("c"), F.lit(False).alias("other")))
+    as_column = F.transform(every("rows"), lambda r: F.struct(r.alias("r"), part("columns").alias("c"), F.lit(True).alias("other")))
+    blocks = (apart.join(sizes, "main").join(sets, "doc_id")
+              .select("main", "doc_id", "component", "shingles", F.explode(
+                  F.when(other, F.concat(as_row, as_column)).otherwise(as_row)).alias("at"))
+              .select("main", "at.*", "doc_id", "component", "shingles"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component, is_other = (block.column(c).to_numpy() for c in ("doc_id", "component", "other"))
+        sets = [s.values.to_numpy() for s in block.column("shingles")]
+        rows, size = np.flatnonzero(~is_other), np.array([len(s) for s in sets])
+        links = []
+        if len(rows) and is_other.any():
+            known, codes = np.unique(np.concatenate([sets[i] for i in rows]), return_inverse=True)
+            starts = np.cumsum(size[rows]) - size[rows]
+            for i in np.flatnonzero(is_other):
+                shared = np.add.reduceat(np.isin(known, sets[i], assume_unique=True)[codes], starts, dtype="i8")
+                linked = (100 * shared >= percent * (size[i] + size[rows] - shared)) & (component[rows] != component[i])
+                found = rows[linked]
+                links += [(ids[i], ids[j]) for j in found[np.unique(component[found], return_index=True)[1]]]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return blocks.groupBy("main", "r", "c").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -222,6 +275,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             break
         compared = compared.union(more)
         components = connected_components(compared.where(_linked(percent)).select("a", "b"))
+    links = compared.where(_linked(percent)).select("a", "b")
+    apart = materialize(_apart(lists, components))
+    _full_sets(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{work}/apart")
+    more = _links_apart(apart, spark.read.parquet(f"{work}/apart").dropDuplicates(["doc_id"]), percent)
+    components = connected_components(links.union(more))
     named = everyone.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
     return named.join(components, F.col("class") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id"))
