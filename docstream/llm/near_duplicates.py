@@ -23,7 +23,6 @@ from docstream.session import materialize, new_work_dir
 
 SKETCH = 32
 SHARED = 16  # sketch values that two similar documents have in common, but for one pair in 10^4 at the threshold
-PARTNERS = 4
 COMMON_VALUES = 1 << 16
 VALUE_BUCKETS = 1 << 22
 BLOCK_SHINGLES = 1 << 20  # 8 MB of a block's side in a Python worker
@@ -170,26 +169,6 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.size("shingles_a") + F.size("shingles_b") - shared).alias("united"))
 
 
-def _next_pairs(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """For pairs just below the threshold, one side with the nearest partners of the other.
-
-    By the triangle inequality of the Jaccard distance only documents within
-    twice the threshold's distance can be linked to a partner. Documents of one
-    component need no more links.
-    """
-    both = compared.union(compared.select("b", "a", "shared", "united"))
-    linked = _linked(percent)
-    order = Window.partitionBy("a").orderBy(F.desc(F.col("shared") / F.col("united")), "b")
-    partners = (both.where(linked).withColumn("_place", F.row_number().over(order))
-                .where(F.col("_place") <= PARTNERS).select(F.col("a").alias("via"), F.col("b").alias("partner")))
-    near = both.where(~linked & _linked(2 * percent - 100)).select("a", F.col("b").alias("via"))
-    of = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
-    apart = ~F.coalesce("_a", "a").eqNullSafe(F.coalesce("_partner", "partner"))
-    found = near.join(partners, "via").join(of("a"), "a", "left").join(of("partner"), "partner", "left").where(apart)
-    return (found.select(F.least("a", "partner").alias("a"), F.greatest("a", "partner").alias("b")).distinct()
-            .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-
-
 def _linked(percent: int) -> Column:
     return 100 * F.col("shared") >= percent * F.col("united")
 
@@ -267,16 +246,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
     _full_sets(texts.join(needed, "doc_id", "left_semi"), width).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-    compared = materialize(_compared(pairs, sets))
-    components = connected_components(compared.where(_linked(percent)).select("a", "b"))
-    while True:  # as long as looking further finds links
-        more = materialize(_compared(_next_pairs(compared, components, percent), sets))
-        if more.where(_linked(percent)).isEmpty():
-            break
-        compared = compared.union(more)
-        components = connected_components(compared.where(_linked(percent)).select("a", "b"))
-    links = compared.where(_linked(percent)).select("a", "b")
-    apart = materialize(_apart(lists, components))
+    links = materialize(_compared(pairs, sets).where(_linked(percent)).select("a", "b"))
+    apart = materialize(_apart(lists, connected_components(links)))
     _full_sets(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{work}/apart")
     more = _links_apart(apart, spark.read.parquet(f"{work}/apart").dropDuplicates(["doc_id"]), percent)
     components = connected_components(links.union(more))
