@@ -23,8 +23,6 @@ from docstream.session import materialize, new_work_dir
 
 SKETCH = 32
 SHARED = 16  # sketch values that two similar documents have in common, but for one pair in 10^4 at the threshold
-COMMON_VALUES = 1 << 16
-VALUE_BUCKETS = 1 << 22
 BLOCK_SHINGLES = 1 << 20  # 8 MB of a block's side in a Python worker
 SPREAD = 16  # parts of a large side, so that one group of documents keeps many tasks busy
 SPREAD_DOCUMENTS = 128
@@ -89,50 +87,23 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def _common_values(sketches: DataFrame) -> dict[int, int]:
-    """How often the most common buckets of sketch values occur; a bounded number of them.
-
-    They only order the values: any order finds the same documents, and one with
-    common values last keeps the inverted lists short.
-    """
-    bucket = F.pmod("value", F.lit(VALUE_BUCKETS)).alias("bucket")
-    # At most VALUE_BUCKETS rows; few tasks, as each sends its own most common ones.
-    counts = (sketches.select(F.explode("sketch").alias("value")).select(bucket)
-              .groupBy("bucket").count().where(F.col("count") > 2).coalesce(4))
-    rows = counts.orderBy(F.desc("count"), "bucket").limit(COMMON_VALUES).collect()
-    return {r["bucket"]: r["count"] for r in rows}
-
-
 def _inverted(sketches: DataFrame, percent: int) -> DataFrame:
     """Rows of the inverted lists: value, doc_id, n_shingles and how central the document is.
 
     Two similar documents share at least SHARED sketch values, or ``percent`` of
     a smaller set, so each may leave out as many of its most common values less one.
+    Values of one document only link nothing; they only take their places.
     """
-    counts = sketches.sparkSession.sparkContext.broadcast(_common_values(sketches))  # COMMON_VALUES entries
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_bucket = np.zeros(VALUE_BUCKETS, "i4")
-        of_bucket[list(counts.value)] = list(counts.value.values())
-        for batch in batches:
-            lists = batch.column("sketch")
-            values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            often = of_bucket[values % VALUE_BUCKETS]
-            sizes = np.diff(ends)
-            central = np.add.reduceat(np.log1p(often), ends[:-1]) if len(sizes) else np.empty(0)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((values[ends[0]:ends[-1]], often[ends[0]:ends[-1]], owner))
-            place = np.arange(len(owner)) - np.repeat(ends[:-1] - ends[0], sizes)
-            needed = np.minimum(SHARED, -(-sizes * percent // 100))
-            kept = place < np.repeat(sizes - needed + 1, sizes)
-            owner = owner[kept]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[ends[0]:ends[-1]][order][kept]), batch.column("doc_id").take(pa.array(owner)),
-                 batch.column("n_shingles").take(pa.array(owner)), batch.column("copies").take(pa.array(owner)),
-                 pa.array(central[owner].astype("f4"))],
-                ["value", "doc_id", "n_shingles", "copies", "central"])
-
-    return sketches.mapInArrow(index, "value long, doc_id long, n_shingles long, copies long, central float")
+    values = sketches.select("doc_id", "n_shingles", "copies", F.size("sketch").alias("size"),
+                             F.explode("sketch").alias("value"))
+    shared = values.join(values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1"), "value")
+    own = Window.partitionBy("doc_id")
+    alone = F.col("size") - F.count("*").over(own)
+    needed = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
+    return (shared.withColumn("place", alone + F.row_number().over(own.orderBy("often", "value")))
+            .withColumn("central", F.sum(F.log1p("often")).over(own).cast("float"))
+            .where(F.col("place") <= F.col("size") - needed + 1)
+            .select("value", "doc_id", "n_shingles", "copies", "central"))
 
 
 def _star_pairs(lists: DataFrame, percent: int) -> DataFrame:
@@ -249,7 +220,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = materialize(_compared(pairs, sets).where(_linked(percent)).select("a", "b"))
     apart = materialize(_apart(lists, connected_components(links)))
     _full_sets(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{work}/apart")
-    more = _links_apart(apart, spark.read.parquet(f"{work}/apart").dropDuplicates(["doc_id"]), percent)
+    more = materialize(_links_apart(apart, spark.read.parquet(f"{work}/apart"), percent))
     components = connected_components(links.union(more))
     named = everyone.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
     return named.join(components, F.col("class") == F.col("node"), "left").select(
