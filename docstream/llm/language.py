@@ -80,7 +80,8 @@ def fit(labelled: DataFrame, n: int = 4, documents: int = 2000, grams: int = 60_
     """Fit the filter on rows (doc_id, text, lang) with non-null lang and text.
 
     Bounds: ``documents`` rows per language, chosen by a hash of doc_id, and
-    of them the ``grams`` n-grams found in most documents, at least two.
+    of them the ``grams`` n-grams found in most documents; at least two, if the
+    language has more n-grams than that.
     No rows give a filter without languages, which answers ``und``.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
@@ -99,7 +100,9 @@ def fit(labelled: DataFrame, n: int = 4, documents: int = 2000, grams: int = 60_
 
     most = Window.partitionBy("lang").orderBy(F.desc("found"), "gram")
     table = (sample.mapInArrow(list_grams, "lang string, gram long").groupBy("lang", "gram")
-             .agg(F.count("*").alias("found")).where(F.col("found") > 1)
+             .agg(F.count("*").alias("found"))
+             .withColumn("_all", F.count("*").over(Window.partitionBy("lang")))
+             .where((F.col("found") > 1) | (F.col("_all") <= grams))
              .withColumn("_row", F.row_number().over(most)).where(F.col("_row") <= grams)
              .select("lang", "gram").toArrow())
     names = np.array(table.column("lang").to_pylist(), object)

@@ -30,6 +30,13 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_a_language_with_one_document_is_known(spark):
+    rows = [(1, "alba bero cinta dulo", "aa"), (2, "alba bero cinta fono", "aa"), (3, "wyrm kryx zwyk thryn", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs, language.fit(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "aa", 2: "aa", 3: "bb"}
+
+
 def test_filter_answers_all_languages_of_an_ngram():
     grams = language.ngram_hashes("abcd", 4)
     model = language.LanguageFilter.build([f"l{i}" for i in range(70)], 4, np.repeat(grams[:1], 2), np.array([3, 69]), 12)
