@@ -3,17 +3,20 @@ whole table and returns a compact digest of the result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docstream.llm import (
+    classifier,
     language,
+    merkle,
     mixing,
     near_duplicates,
     packing,
     pii,
     quality,
     secret_scan,
+    spelling,
     token_counts,
     token_files,
     top_k,
@@ -26,6 +29,10 @@ from docstream.sources.feed import read_table
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ship_package(spark)
     return read_table(spark, data_dir, name)
@@ -102,6 +109,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them by a checksum of their id."""
     docs = _table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = _id_checksum() % 4 == 2
     model = language.fit(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash and proof of every document, and whether copies that arrive still match.
+
+    Every second copy, by a checksum of its id, has lost its line breaks on the way.
+    """
+    stripped = F.when(_id_checksum() % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    return merkle.prove(_table(spark, data_dir, "documents"), stripped)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels by a checksum of the id."""
+    held_out = _id_checksum() % 3 == 1
+    docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    weights = classifier.fit(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return classifier.score(docs, weights).select("doc_id", held_out.alias("held_out"), "score",
+                                                  (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with the common form that each may misspell.
+
+    About one word in 31 of a document loses a letter first, so the corpus holds known slips.
+    """
+    return spelling.spelling_variants(spelling.word_counts(_table(spark, data_dir, "documents"), slip_every=31))
