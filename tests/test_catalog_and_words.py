@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from docstream.functions.words import split_words
 from docstream.operators import catalog
 

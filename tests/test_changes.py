@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, norm
+from tables import data_dir, norm
 from docstream.operators import changes, scan
 from docstream.plans import family
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from brute_xml import convert
-from conftest import data_dir, norm
+from tables import data_dir, norm
 from docstream.plans import family, feed
 
 INTAKE = ("family-intake", "family-intake-retry")

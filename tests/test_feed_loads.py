@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_xml import convert
-from conftest import data_dir, norm
+from tables import data_dir, norm
 from docstream.functions.ids import with_ids
 from docstream.functions.xml import mended
 from docstream.operators.erase import erase, erasure_requests, ids_named

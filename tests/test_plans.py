@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from docstream.plans import feed
 
 

@@ -7,7 +7,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json
 from docstream.plans import feed

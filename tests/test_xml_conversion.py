@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_xml import convert
-from conftest import data_dir
+from tables import data_dir
 from docstream.functions.family import with_family_row
 from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json, with_json_document
