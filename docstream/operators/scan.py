@@ -9,7 +9,7 @@ summaries carries the state from earlier chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docstream.session import materialize
@@ -55,3 +55,41 @@ def dense_number(df: DataFrame, order: list[str], out: str, chunk: int = DEFAULT
     return (staged.join(starts, [*group, c], "left")
             .withColumn(out, F.col("_start") + F.col("_rn"))
             .drop(c, "_rn", "_start"))
+
+
+def running(df: DataFrame, group: list[str], order: list[str], value: str, out: str, latest: bool = False) -> DataFrame:
+    """Add ``out``: the smallest ``value`` among this row and the earlier ones of its group.
+
+    With ``latest``, the last value that is not null instead. ``group`` columns
+    hold no nulls. Rows are cut into ranges of about equal size in (group,
+    order), so a busy group is never scanned whole in one task.
+    """
+    ranged = materialize(df.repartitionByRange(*group, *order).withColumn("_chunk", F.spark_partition_id()))
+    pick = (lambda c: F.last(c, ignorenulls=True)) if latest else F.min
+    of_chunk = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))) if latest else F.min(value)
+    within = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy(*group, "_chunk").agg(of_chunk.alias("_of_chunk"))
+               .select(*group, "_chunk", pick("_of_chunk").over(earlier).alias("_carried")))
+    both = [F.col("_here"), F.col("_carried")]
+    return (ranged.withColumn("_here", pick(value).over(within)).join(carried, [*group, "_chunk"])
+            .withColumn(out, F.coalesce(*both) if latest else F.least(*both)).drop("_chunk", "_here", "_carried"))
+
+
+def values_at(df: DataFrame, column: str, places: list[Column]) -> list:
+    """The values at some places (from 0) of the sorted non-null values of ``column``.
+
+    ``places`` are expressions over ``n``, the number of these values. Null where there is none.
+    """
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+    ranged = materialize(values.repartitionByRange("value", F.rand(7)).withColumn("_chunk", F.spark_partition_id()))
+    chunks = ranged.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_rows"))
+    order = Window.orderBy("_chunk")  # one row per range
+    chunks = chunks.select("_chunk", (F.sum("_rows").over(order) - F.col("_rows")).alias("_before"), "_rows",
+                           F.sum("_rows").over(Window.partitionBy()).alias("n"))
+    asked = chunks.select("*", F.posexplode(F.array(*[p.cast("long") for p in places])).alias("which", "place")).where(
+        (F.col("place") >= F.col("_before")) & (F.col("place") < F.col("_before") + F.col("_rows")))
+    numbered = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_chunk").orderBy("value")) - 1)
+    found = {r.which: r.value for r in numbered.join(F.broadcast(asked), "_chunk").where(
+        F.col("_before") + F.col("_row") == F.col("place")).select("which", "value").collect()}
+    return [found.get(i) for i in range(len(places))]

@@ -16,10 +16,10 @@ from docstream.functions.family import FAMILY_FIELDS, with_family_row
 from docstream.functions.ids import resource_paths as path_columns
 from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json
-from docstream.operators import changes, collection, nest
+from docstream.operators import changes, collection, history, layout, nest, scan
 from docstream.operators.collection import BASE_LOAD, LOAD_COLUMN
 from docstream.plans.feed import INTAKE_TOPICS, converted_copies, positions
-from docstream.session import apply_job_conf, new_work_dir
+from docstream.session import apply_job_conf, materialize, new_work_dir, ship_package
 from docstream.sources.feed import POSITION, read_table
 
 DOCS, CHANGES = "family_docs", "family_changes"
@@ -310,3 +310,40 @@ def typed_feed_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and incoming ids that differ only in case or surrounding spaces."""
     return changes.id_variants(_docs(spark, data_dir), _changes(spark, data_dir))
+
+
+# ---- past states ---------------------------------------------------------------------
+
+def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point reads of familydb/families, answered as the documents stood at the time of each request."""
+    return history.lookup_as_of(read_table(spark, data_dir, "doc_requests"), family_document_history(spark, data_dir),
+                                DATABASE, COLLECTION)
+
+
+def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered children per school district on each day on which their number changed."""
+    return history.enrollment_by_day(family_document_history(spark, data_dir))
+
+
+def family_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between each version of a family document and the next, as a JSON Patch."""
+    ship_package(spark)
+    return history.change_log(materialize(family_document_history(spark, data_dir)))
+
+
+def collection_for_range_reads(spark: SparkSession, data_dir: str, files: int = 128) -> DataFrame:
+    """One copy of the collection in which a range on last name, district or write time skips most files.
+
+    Reads the seventh tenth of the values of each field and reports the files opened for it.
+    """
+    fields = ["lastName", "district", "_ts"]
+    path = f"{new_work_dir(spark, 'ranges')}/families"
+    layout.write_by_ranges(_docs(spark, data_dir), path, fields, files)
+    copy = spark.read.parquet(path)
+    written = copy.select("_metadata.file_path").distinct().count()
+    report = []
+    for field in fields:
+        lo, hi = scan.values_at(copy, field, [F.floor(F.col("n") * tenth / 10) for tenth in (6, 7)])
+        rows, read = layout.read_range(spark, path, field, lo, hi) if lo is not None else (copy.where("false"), 0)
+        report.append((field, rows.count(), written, read))
+    return spark.createDataFrame(report, "field string, rows long, files long, files_read long")

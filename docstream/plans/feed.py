@@ -14,9 +14,9 @@ from docstream.functions.family import FAMILY_FIELDS, with_family_row
 from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json, with_json_document
 from docstream.functions.xml import with_xml_document
-from docstream.operators import documents, log, scan, sketch
+from docstream.operators import documents, log, scan, similar, sketch, typed
 from docstream.operators.collection import write_table
-from docstream.session import apply_job_conf, new_work_dir
+from docstream.session import apply_job_conf, materialize, new_work_dir
 from docstream.sources.feed import POSITION, decode, distinct_positions, read_table, subscribe
 
 FEED = "feed_messages"
@@ -248,3 +248,34 @@ def approx_payload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys carrying at least 5% of their topic's keyed records, with their shares."""
     return sketch.heavy_keys(distinct_positions(feed(spark, data_dir).select(*POSITION, "key")))
+
+
+def restart_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to read again to get everything produced since each commit of a consumer group."""
+    asked = read_table(spark, data_dir, "group_offsets").select("topic", "partition", F.col("committed_at").alias("asked_at"))
+    return log.restart_offsets(asked, feed(spark, data_dir).select(*POSITION, "timestamp").distinct())
+
+
+def weekly_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct keys and payload sizes per topic and seven-day span, from stored daily summaries alone."""
+    path = f"{new_work_dir(spark, 'profile')}/daily"
+    write_table(sketch.daily_profiles(feed(spark, data_dir)), path)
+    return sketch.profile_of_spans(spark.read.parquet(path))
+
+
+def typed_table_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of one typed schema that holds every document; the documents are stored in a table with it."""
+    ok = converted_copies(spark, data_dir).where(F.col("reason").isNull())
+    path = f"{new_work_dir(spark, 'typed-documents')}/typed"
+    # Copies of a position lie in one partition and are dropped there.
+    documents = materialize(ok.select(*POSITION, "doc").dropDuplicates(POSITION))
+    fields = typed.document_fields(documents)
+    write_table(typed.typed_documents(documents, fields, POSITION), path)
+    return spark.createDataFrame(typed.field_rows(fields), "path string, type string, repeated boolean")
+
+
+def attach_records_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored family that each family message without an id belongs to, by almost equal names."""
+    rows = with_family_row(positions(spark, data_dir, INTAKE_TOPICS))
+    nameless = materialize(rows.where(F.col("reason").isNull() & (F.coalesce("id", F.lit("")) == "")).select(*POSITION, *FAMILY_FIELDS))
+    return similar.attach_to_stored(nameless, read_table(spark, data_dir, "family_docs"), POSITION)

@@ -20,21 +20,22 @@ def test_replayed_load_overwrites_only_itself(spark, tmp_path):
 def test_replayed_micro_batch_is_idempotent(spark, tmp_path):
     tables = IngestTables.under(str(tmp_path))
     ensure_collection(spark, tables.collection)
-    # Made-up positions with outcomes already decided: 25 new ids (more than
-    # a console preview shows), 3 repeats of a known id and 2 rejects.
-    rows = [("t", 0, i, f"f.{i}", json.dumps({"family": {"id": f"f.{i}"}}), "<x/>", None, "created")
-            for i in range(25)]
-    rows += [("t", 1, 100 + i, "f.0", json.dumps({"family": {"id": "f.0"}}), "<x/>", None, "exists")
-             for i in range(3)]
-    rows += [("t", 2, 200, None, None, "<broken", "malformed", None), ("t", 2, 201, None, None, None,
-                                                                          "null_payload", None)]
-    schema = ("topic string, partition int, offset bigint, id string, doc string, payload string, "
-              "reason string, outcome string")
-    batch = spark.createDataFrame(rows, schema)
+    # Made-up records and ids as the stream passes them on: 25 new ids (more than a
+    # console preview shows), 3 later records of one of them, one of a stored id, and 2 rejects.
+    doc = lambda i: json.dumps({"family": {"id": f"f.{i}"}})
+    rows = [("record", "t", 0, i, f"f.{i}", doc(i), None, None, 1, 0, "accepted") for i in range(25)]
+    rows += [("record", "t", 1, 100 + i, "f.0", doc(0), None, None, 1, 0, "accepted") for i in range(3)]
+    rows += [("record", "t", 1, 110, "f.old", doc("old"), None, None, 1, 0, "accepted")]
+    rows += [("record", "t", 2, 200 + i, None, None, text, why, 1, 0, "rejected")
+             for i, (text, why) in enumerate([("<broken", "malformed"), (None, "null_payload")])]
+    ids = [("new", f"f.{i}") for i in range(25)] + [("new", "f.old"), ("stored", "f.old"), ("stored", None)]
+    rows += [(kind, None, None, None, i, *[None] * 6) for kind, i in ids]
+    batch = spark.createDataFrame(rows, "kind string, topic string, partition int, offset bigint, id string, doc string, "
+                                        "payload string, reason string, attempt int, pass int, verdict string")
     for _ in range(2):
         ingest_batch(batch, 3, tables, "one", preview_rows=0)
         assert read_collection(spark, tables.collection).count() == 25
-        assert spark.read.parquet(tables.outcomes).count() == 28
+        assert spark.read.parquet(tables.outcomes).count() == 29
         assert spark.read.parquet(tables.rejects).count() == 2
         m = spark.read.parquet(tables.metrics).collect()
-        assert [(r.positions, r.accepted, r.created, r.exists, r.rejected) for r in m] == [(30, 28, 25, 3, 2)]
+        assert [(r.positions, r.accepted, r.created, r.exists, r.rejected) for r in m] == [(31, 29, 25, 4, 2)]
