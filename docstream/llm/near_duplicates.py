@@ -4,8 +4,9 @@ One hash function orders all shingles; a document's sketch is the smallest
 hashes of its set. Inverted lists of sketch values find documents that overlap,
 and the full sets decide. First the documents of a list are compared with its most
 central one, which joins most of a large group at a cost that grows with the
-list's length. Then all documents of a list that are still in different
-components are compared with each other.
+list's length. Then all documents of a list that are still in different components are
+compared with each other: by their sketches, which few unrelated documents pass,
+and those that remain by their full sets.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from docstream.llm.components import connected_components
 from docstream.session import materialize, new_work_dir
@@ -26,6 +28,7 @@ SHARED = 16  # sketch values that two similar documents have in common, but for
 BLOCK_SHINGLES = 1 << 20  # 8 MB of a block's side in a Python worker
 SPREAD = 16  # parts of a large side, so that one group of documents keeps many tasks busy
 SPREAD_DOCUMENTS = 128
+BROADCAST_IDS = 4_000_000  # 32 MB of document ids
 REMEMBERED_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,6 +90,20 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
+def _needed(size: Column, percent: int) -> Column:
+    """How many sketch values two similar documents share at least, the smaller sketch being of ``size``."""
+    return F.least(F.lit(SHARED), F.ceil(size * percent / 100))
+
+
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``ids`` (one column).
+
+    Up to BROADCAST_IDS of them, the ids go to the texts; more are joined by a shuffle.
+    """
+    ids = materialize(ids.distinct().toDF("doc_id"))
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def _inverted(sketches: DataFrame, percent: int) -> DataFrame:
     """Rows of the inverted lists: value, doc_id, n_shingles and how central the document is.
 
@@ -99,10 +116,9 @@ def _inverted(sketches: DataFrame, percent: int) -> DataFrame:
     shared = values.join(values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1"), "value")
     own = Window.partitionBy("doc_id")
     alone = F.col("size") - F.count("*").over(own)
-    needed = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
     return (shared.withColumn("place", alone + F.row_number().over(own.orderBy("often", "value")))
             .withColumn("central", F.sum(F.log1p("often")).over(own).cast("float"))
-            .where(F.col("place") <= F.col("size") - needed + 1)
+            .where(F.col("place") <= F.col("size") - _needed(F.col("size"), percent) + 1)
             .select("value", "doc_id", "n_shingles", "copies", "central"))
 
 
@@ -154,44 +170,89 @@ def _apart(lists: DataFrame, components: DataFrame) -> DataFrame:
             .select("main", "doc_id", "n_shingles", "component").distinct())
 
 
-def _links_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the components of each group of ``apart``; one per document and component.
+def _blocks(apart: DataFrame, values: DataFrame) -> GroupedData:
+    """The groups of ``apart`` in blocks of bounded size, with the ``values`` (an array) of each document.
 
-    Documents outside the main component are compared with all of the group,
-    in blocks of bounded size.
+    Every document outside the main component (``other``) shares a block with each one of its group.
     """
     other = F.col("component") != F.col("main")
-    parts = lambda docs, shingles: F.greatest(F.ceil(shingles / BLOCK_SHINGLES), F.least(
+    members = apart.join(values, "doc_id")
+    parts = lambda docs, total: F.greatest(F.ceil(total / BLOCK_SHINGLES), F.least(
         F.lit(SPREAD), F.ceil(docs / SPREAD_DOCUMENTS))).cast("int")
-    sizes = apart.groupBy("main").agg(
-        parts(F.count("*"), F.sum("n_shingles")).alias("rows"),
-        parts(F.count_if(other), F.sum(F.when(other, F.col("n_shingles")))).alias("columns"))
+    size = F.col("size")
+    sizes = (apart.join(values.select("doc_id", F.size("values").alias("size")), "doc_id").groupBy("main").agg(
+        parts(F.count("*"), F.sum(size)).alias("rows"),
+        parts(F.count_if(other), F.sum(F.when(other, size))).alias("columns")))
     part = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
     every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
     as_row = F.transform(every("columns"), lambda c: F.struct(part("rows").alias("r"), c.alias("c"), F.lit(False).alias("other")))
     as_column = F.transform(every("rows"), lambda r: F.struct(r.alias("r"), part("columns").alias("c"), F.lit(True).alias("other")))
-    blocks = (apart.join(sizes, "main").join(sets, "doc_id")
-              .select("main", "doc_id", "component", "shingles", F.explode(
-                  F.when(other, F.concat(as_row, as_column)).otherwise(as_row)).alias("at"))
-              .select("main", "at.*", "doc_id", "component", "shingles"))
-
-    def compare(block: pa.Table) -> pa.Table:
-        ids, component, is_other = (block.column(c).to_numpy() for c in ("doc_id", "component", "other"))
-        sets = [s.values.to_numpy() for s in block.column("shingles")]
-        rows, size = np.flatnonzero(~is_other), np.array([len(s) for s in sets])
-        links = []
-        if len(rows) and is_other.any():
-            known, codes = np.unique(np.concatenate([sets[i] for i in rows]), return_inverse=True)
-            starts = np.cumsum(size[rows]) - size[rows]
-            for i in np.flatnonzero(is_other):
-                shared = np.add.reduceat(np.isin(known, sets[i], assume_unique=True)[codes], starts, dtype="i8")
-                linked = (100 * shared >= percent * (size[i] + size[rows] - shared)) & (component[rows] != component[i])
-                found = rows[linked]
-                links += [(ids[i], ids[j]) for j in found[np.unique(component[found], return_index=True)[1]]]
+    return (members.join(sizes, "main")
+            .select("main", "doc_id", "n_shingles", "component", "values", F.explode(
+                F.when(other, F.concat(as_row, as_column)).otherwise(as_row)).alias("at"))
+            .select("main", "at.*", "doc_id", "n_shingles", "component", "values").groupBy("main", "r", "c"))
+
+
+class _Block:
+    """The documents of a block, and how many values one of them shares with each document of the rows."""
+
+    def __init__(self, block: pa.Table):
+        self.ids, self.component, self.shingles, other = (
+            block.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "other"))
+        self.values = [v.values.to_numpy() for v in block.column("values")]
+        self.size = np.array([len(v) for v in self.values])
+        self.rows, self.others = np.flatnonzero(~other), np.flatnonzero(other)
+        if len(self.rows) and len(self.others):
+            self.known, self.codes = np.unique(np.concatenate([self.values[i] for i in self.rows]), return_inverse=True)
+            self.starts = np.cumsum(self.size[self.rows]) - self.size[self.rows]
+        else:
+            self.others = self.others[:0]
+
+    def shared(self, i: int) -> np.ndarray:
+        found = np.isin(self.known, self.values[i], assume_unique=True)[self.codes]
+        return np.add.reduceat(found, self.starts, dtype="i8")
+
+
+def _plausible(apart: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``apart`` that may have a link to another component of their group.
+
+    Sizes and sketches must leave room for it. One row per document comes out, however many it resembles.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        block = _Block(table)
+        found = np.zeros(len(block.ids), bool)
+        rows = block.rows
+        for i in block.others:
+            small = np.minimum(block.size[i], block.size[rows])
+            less, more = (f(block.shingles[i], block.shingles[rows]) for f in (np.minimum, np.maximum))
+            close = ((block.shared(i) >= np.minimum(SHARED, -(-small * percent // 100))) & (100 * less >= percent * more)
+                     & (block.component[rows] != block.component[i]))
+            found[i] |= close.any()
+            found[rows[close]] = True
+        return table.select(["main", "doc_id"]).filter(pa.array(found))
+
+    values = sketches.select("doc_id", F.col("sketch").alias("values"))
+    kept = _blocks(apart, values).applyInArrow(compare, "main long, doc_id long").distinct()
+    return apart.join(kept, ["main", "doc_id"], "left_semi")
+
+
+def _links_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each group of ``apart``, by full sets; one per document and component."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        block, links = _Block(table), []
+        for i in block.others:
+            shared, size = block.shared(i), block.size[block.rows]
+            linked = (100 * shared >= percent * (block.size[i] + size - shared)) & (
+                block.component[block.rows] != block.component[i])
+            found = block.rows[linked]
+            first = np.unique(block.component[found], return_index=True)[1]
+            links += [(block.ids[i], block.ids[j]) for j in found[first]]
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return blocks.groupBy("main", "r", "c").applyInArrow(compare, "a long, b long")
+    return _blocks(apart, sets.withColumnRenamed("shingles", "values")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -214,12 +275,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                            .select("doc_id", "n_shingles", "sketch", "copies").dropDuplicates(["doc_id"]))
     lists = materialize(_inverted(sketches, percent))
     pairs = materialize(_estimated(_star_pairs(lists, percent), sketches, percent))
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    _full_sets(texts.join(needed, "doc_id", "left_semi"), width).write.parquet(f"{work}/sets")
+    _full_sets(_only(texts, pairs.select("a").union(pairs.select("b"))), width).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     links = materialize(_compared(pairs, sets).where(_linked(percent)).select("a", "b"))
     apart = materialize(_apart(lists, connected_components(links)))
-    _full_sets(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{work}/apart")
+    apart = materialize(_plausible(apart, sketches, percent))
+    _full_sets(_only(texts, apart.select("doc_id")), width).write.parquet(f"{work}/apart")
     more = materialize(_links_apart(apart, spark.read.parquet(f"{work}/apart"), percent))
     components = connected_components(links.union(more))
     named = everyone.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
