@@ -23,7 +23,7 @@ from docstream.llm import (
 )
 from docstream.llm.spans import count_kind, of_kinds, span_text
 from docstream.llm.tokens import tokenizer_file, with_crc32
-from docstream.session import new_work_dir, ship_package
+from docstream.session import materialize, new_work_dir, ship_package
 from docstream.sources.feed import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -60,11 +60,22 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from one committed batch of inserts."""
+    """Documents and tokens by source, language and tokenizer, kept through several batches of changes.
+
+    All documents are first counted under no language. Then half of them get their
+    languages by a revision, the others by being deleted and inserted again; one
+    batch arrives twice.
+    """
     rollup = new_work_dir(spark, "token-counts")
-    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER),
-                                       WORD_TOKENIZER)
-    token_counts.commit_batch(token_counts.inserts(counts), rollup, "documents")
+    counts = materialize(token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER),
+                                                   WORD_TOKENIZER))
+    unnamed = counts.withColumn("lang", F.lit(None).cast("string"))
+    half = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0, F.lit(True))
+    batches = {"first": token_counts.inserts(unnamed),
+               "revised": token_counts.revisions(unnamed.where(half), counts.where(half)),
+               "deleted": token_counts.deletes(unnamed.where(~half)), "again": token_counts.inserts(counts.where(~half))}
+    for name in ["first", "revised", "revised", "deleted", "again"]:
+        token_counts.commit_batch(batches[name], rollup, name)
     return token_counts.token_totals(spark, rollup)
 
 

@@ -165,14 +165,16 @@ def with_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float
 
     Spans are structs of kind, start and end (exclusive) in code points, by kind
     as listed in PATTERNS, then start. Spans that pass their kind's checks are
-    always there; others need a score of ``threshold`` and a word of the
-    gazetteer before them. A null text has no spans. Each row is judged alone,
-    so repeated rows get equal spans.
+    always there; matches that fail them are ``likely_`` and their kind. These and
+    bare numbers need a score of
+    ``threshold`` and a word of the gazetteer before them. A null text has no
+    spans. Each row is judged alone, so repeated rows get equal spans.
     """
+    base = lambda s: s.valid & s.kind.isin(BASE_KINDS)
     added = lambda s: (s.gazetteer == 1) & (s.context >= 0) & (model.score(s) >= threshold)
     return with_candidates(docs).withColumn("spans", F.transform(
-        F.filter("_spans", lambda s: (s.valid & s.kind.isin(BASE_KINDS)) | added(s)),
-        lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))).drop("_spans")
+        F.filter("_spans", lambda s: base(s) | added(s)), lambda s: F.struct(
+            F.when(base(s) | ~s.kind.isin(BASE_KINDS), s.kind).otherwise(F.concat(F.lit("likely_"), s.kind)).alias("kind"), s.start.alias("start"), s.end.alias("end")))).drop("_spans")
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -184,7 +186,7 @@ def masked(text: Column, spans: Column) -> Column:
     step = lambda s, x: F.struct(
         F.greatest(s["at"], x.end).alias("at"),
         F.when(x.start < s["at"], s.out).otherwise(F.concat(s.out, F.array(F.struct(F.concat(
-            F.substring(text, s["at"] + 1, x.start - s["at"]), F.lit("["), F.upper(x.kind), F.lit("]")
+            F.substring(text, s["at"] + 1, x.start - s["at"]), F.lit("["), F.upper(F.replace(x.kind, F.lit("likely_"), F.lit(""))), F.lit("]")
         ).alias("text"))))).alias("out"))
     finish = lambda s: F.concat(F.array_join(F.transform(s.out, lambda p: p.text), ""),
                                 F.substring(text, s["at"] + 1, F.length(text)))

@@ -3,6 +3,7 @@
 A change says by how many documents and tokens a group grows or shrinks: an
 insert adds both, a delete takes both away, a recount changes the tokens alone.
 Each batch of changes is summed and appended once; totals are sums over batches.
+A marker, a single row written after all others of a batch, makes it count.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from docstream.llm.tokens import ID_BYTES, encoder
 GROUP = ["source", "lang", "tokenizer"]
 COUNTS_SCHEMA = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
 BATCH_SCHEMA = ("source string, lang string, tokenizer string, documents long, tokens long, "
-                "batch string, attempt string")
+                "is_marker boolean, batch string, attempt string")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
@@ -52,32 +53,37 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     return deletes(before).unionByName(inserts(after))
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed batches. If a batch was written twice at once, one copy counts."""
-    written = spark.read.schema(BATCH_SCHEMA).parquet(path)
-    chosen = written.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return written.join(chosen, ["batch", "attempt"])
+def _committed(spark: SparkSession, path: str) -> DataFrame:
+    """The attempt that counts of each batch: the first by name, if two were written at once."""
+    marks = spark.read.schema(BATCH_SCHEMA).parquet(path).where("is_marker")
+    return marks.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
 def commit_batch(changes: DataFrame, path: str, batch: str) -> bool:
     """Add a batch of changes to the totals in the existing folder ``path``, once.
 
-    A batch already there is left as it is and the call returns False, so a job
-    may be run again after any failure. Groups may have null columns. A batch
-    without changes is not recorded.
+    A committed batch is left as it is and the call returns False, so a job may
+    be run again after any failure: what a broken attempt left has no marker and
+    never counts. Groups may have null columns.
     """
     spark = changes.sparkSession
-    if not _batches(spark, path).where(F.col("batch") == batch).isEmpty():
+    if not _committed(spark, path).where(F.col("batch") == batch).isEmpty():
         return False
+    attempt = {"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)}
     summed = changes.groupBy(*GROUP).agg(F.sum("documents").cast("long").alias("documents"),
                                          F.sum("tokens").cast("long").alias("tokens"))
-    (summed.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-     .write.mode("append").partitionBy("batch", "attempt").parquet(path))
+    write = lambda rows, marks: (rows.withColumns(attempt | {"is_marker": F.lit(marks)})
+                                 .write.mode("append").partitionBy("is_marker", "batch", "attempt").parquet(path))
+    write(summed, False)
+    write(spark.range(1).select(*[F.lit(None).cast("string").alias(c) for c in GROUP],
+                                F.lit(0).cast("long").alias("documents"), F.lit(0).cast("long").alias("tokens")), True)
     return True
 
 
 def token_totals(spark: SparkSession, path: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer; emptied groups are left out."""
-    return (_batches(spark, path).groupBy(*GROUP)
+    batches = spark.read.schema(BATCH_SCHEMA).parquet(path).where("NOT is_marker").join(
+        _committed(spark, path), ["batch", "attempt"])
+    return (batches.groupBy(*GROUP)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where((F.col("documents") != 0) | (F.col("tokens") != 0)))

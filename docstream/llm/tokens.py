@@ -68,15 +68,21 @@ class Encoder:
         return {word: joined[a:b] for word, a, b in zip(words, [0, *cuts], cuts)}
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        stems = {word: word.rstrip(MARKS) for word in words}
-        letters = {s for s in stems.values() if s.isalpha()}
-        plain = {s for s in letters if s.isascii()}
+        """Ids of new words, and of those that others of them hold before their marks."""
+        plain = {word for word in words if word.isascii() and word.isalpha()}
+        stems = {word: word.rstrip(MARKS) for word in words - plain}
+        # Lower-casing may add marks to a letter, which then join those after the word.
+        letters = {s for s in stems.values() if s.isalpha() and s.lower().isalpha()}
+        met = {s: self.known[s] for s in letters.intersection(self.known)}  # before, with other marks
+        plain |= {s for s in letters if s.isascii()}
+        plain.difference_update(met)
         found = self._letter_words(list(plain), self.for_plain_words)
-        found |= self._letter_words(list(letters - plain), self.tokenizer)
+        found |= self._letter_words([s for s in letters if not s.isascii() and s not in met], self.tokenizer)
+        found |= met
         marks = list({word[len(s):] for word, s in stems.items() if s in found})
         tails = dict(zip(marks, self._whole(marks)))
         other = [word for word, s in stems.items() if s not in found]
-        return {word: found[s] + tails[word[len(s):]] for word, s in stems.items() if s in found} | dict(
+        return found | {word: found[s] + tails[word[len(s):]] for word, s in stems.items() if s in found} | dict(
             zip(other, self._whole(other)))
 
     def _together(self, texts: list[str]) -> list[bytes]:
@@ -89,10 +95,10 @@ class Encoder:
         unseen = met.difference(self.known)
         if len(self.known) + len(unseen) > REMEMBERED_WORDS:  # words met again are likely to come once more
             self.known = {word: self.known[word] for word in met - unseen}
-        if unseen:
-            self.known |= self._learn(unseen)
+        learnt = self._learn(unseen) if unseen else {}
+        self.known |= learnt
         out = [alone[i] if i in alone else b"".join(map(self.known.__getitem__, w)) for i, w in enumerate(words)]
-        for word in unseen:
+        for word in learnt:
             if len(word) > LONGEST_REMEMBERED:
                 del self.known[word]
         return out

@@ -32,7 +32,8 @@ def _matrices(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
     values = lists.flatten().to_numpy()
     owner = np.repeat(lengths, lengths)
-    return {int(n): (ids[lengths == n], values[owner == n].reshape(-1, n)) for n in np.unique(lengths)}
+    return {int(n): (ids[lengths == n], values[owner == n].reshape(np.count_nonzero(lengths == n), n))
+            for n in np.unique(lengths)}
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
