@@ -27,28 +27,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The payload is wrapped in this element so that every top-level element of the
-# payload becomes a key of the document (from_xml drops the outermost element).
-WRAPPER = "_w"
-# A leading XML declaration is dropped before wrapping.
-DECLARATION = r"^\s*<\?xml[^>]*\?>"
+# A leading byte-order mark and XML declaration are dropped before wrapping.
+DECLARATION = r"^\x{FEFF}?(\s*<\?xml[^>]*\?>)?"
 DOCUMENT_OPTIONS = {"attributePrefix": "", "valueTag": "content"}
 
 
 def _wrapped(text: Column) -> Column:
-    body = F.regexp_replace(text, DECLARATION, "")
-    return F.concat(F.lit(f"<{WRAPPER}>"), body, F.lit(f"</{WRAPPER}>"))
+    """The payload inside one element, so that each top-level element becomes a key of the document.
 
+    ``from_xml`` drops the outermost element. Its name is made from a hash of the
+    payload, which therefore cannot close it.
+    """
+    name = F.concat(F.lit("_"), F.hex(F.xxhash64(text)))
+    return F.concat(F.lit("<"), name, F.lit(">"), F.regexp_replace(text, DECLARATION, ""), F.lit("</"), name, F.lit(">"))
 
-def well_formed(text: Column) -> Column:
-    """True when the (wrapped) payload is well-formed XML.
 
-    A payload that closes the wrapper element itself would be cut short
-    silently, so it counts as malformed too.
-    """
-    wrapped = _wrapped(text)
-    parsed_ok = F.from_xml(wrapped, "_corrupt_record STRING")["_corrupt_record"].isNull()
-    return parsed_ok & ~text.rlike(f"</{WRAPPER}\\s*>")
+def well_formed(text: Column) -> Column:
+    """True when the (wrapped) payload is well-formed XML."""
+    return F.from_xml(_wrapped(text), "_corrupt_record STRING")["_corrupt_record"].isNull()
 
 
 # Parts in which nothing is mended, and the DOCTYPE declaration with its internal subset.

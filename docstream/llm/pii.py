@@ -166,9 +166,9 @@ def with_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float
     Spans are structs of kind, start and end (exclusive) in code points, by kind
     as listed in PATTERNS, then start. Spans that pass their kind's checks are
     always there; matches that fail them are ``likely_`` and their kind. These and
-    bare numbers need a score of
-    ``threshold`` and a word of the gazetteer before them. A null text has no
-    spans. Each row is judged alone, so repeated rows get equal spans.
+    bare numbers need a score of ``threshold`` and a word of the gazetteer before
+    them. A null text has no spans. Each row is judged alone, so repeated rows get
+    equal spans.
     """
     base = lambda s: s.valid & s.kind.isin(BASE_KINDS)
     added = lambda s: (s.gazetteer == 1) & (s.context >= 0) & (model.score(s) >= threshold)
