@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 ID_BYTES = 4
 REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
-CHARACTERS_AT_ONCE = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 22
 MARKS = string.punctuation.replace("'", "")  # an apostrophe may start a token with letters
 
 
