@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                         0xA0761D6478BD642F], "u8")  # odd 64-bit mixing constants
+PARTS = 256  # in which the documents of one language are ordered
 IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
 
 
@@ -76,6 +77,16 @@ class LanguageFilter:
                          for i in range(len(self.languages))]), len(hashes)
 
 
+def _sampled_ids(labelled: DataFrame, documents: int) -> DataFrame:
+    """doc_id of the ``documents`` rows of each language that a hash of doc_id puts first."""
+    first = lambda rows, *group: rows.withColumn("_row", F.row_number().over(
+        Window.partitionBy(*group).orderBy("_order", "doc_id"))).where(F.col("_row") <= documents)
+    ids = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("_order"))
+    # A large language is sorted in parts, of which few rows are left for the second sort.
+    parts = first(ids.withColumn("_part", F.pmod(F.col("_order"), F.lit(PARTS))), "lang", "_part")
+    return first(parts, "lang").select("doc_id")
+
+
 def fit(labelled: DataFrame, n: int = 4, documents: int = 2000, grams: int = 60_000, bits: int = 20) -> LanguageFilter:
     """Fit the filter on rows (doc_id, text, lang) with non-null lang and text.
 
@@ -85,9 +96,7 @@ def fit(labelled: DataFrame, n: int = 4, documents: int = 2000, grams: int = 60_
     No rows give a filter without languages, which answers ``und``.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    order = Window.partitionBy("lang").orderBy("_order", "doc_id")
-    chosen = (usable.select("lang", "doc_id", F.xxhash64("doc_id").alias("_order"))
-              .withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= documents).select("doc_id"))
+    chosen = _sampled_ids(usable, documents)
     # At most ``documents`` ids per language.
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.distinct()), "doc_id")
 

@@ -7,7 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docstream.llm.names import unused_names
+
 PART_RATE = 16.0
+FEW_SOURCES = 100_000
 
 
 def _uniform(seed: int, *keys: Column) -> Column:
@@ -62,16 +65,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     kept, and ``copy`` (from 1) is added (a column of that name is replaced).
     A null source is a source of its own; an empty table gives no rows.
     """
+    source, rate, copies, order = unused_names(docs, "_source", "_rate", "_copies", "_order")
     rates = repetition_rates(docs, weights, flatten, epochs).select(
-        F.col("source").alias("_source"), F.col("rate").alias("_rate"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_rate") / PART_RATE).cast("int"))
+        F.col("source").alias(source), F.col("rate").alias(rate))
+    # A join by source would bring a large source's texts into one task; few rates go to the texts instead.
+    if docs.select("source").distinct().limit(FEW_SOURCES + 1).count() <= FEW_SOURCES:
+        rates = F.broadcast(rates)
+    parts = F.greatest(F.lit(1), F.ceil(F.col(rate) / PART_RATE).cast("int"))
     key = [F.col("doc_id"), F.xxhash64("text")]
-    copies = F.aggregate(
+    drawn = F.aggregate(
         F.sequence(F.lit(1), parts), F.lit(0),
-        lambda total, part: total + _poisson_below(_uniform(seed, *key, part), F.col("_rate") / parts))
-    joined = docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    repeated = (joined.withColumn("_copies", copies).where(F.col("_copies") > 0)
-                .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    shuffled = repeated.withColumn("_order", F.xxhash64(F.lit(seed + 1), *key, F.col("copy")))
-    return (shuffled.repartitionByRange("_order").sortWithinPartitions("_order")
-            .drop("_source", "_rate", "_copies", "_order"))
+        lambda total, part: total + _poisson_below(_uniform(seed, *key, part), F.col(rate) / parts))
+    joined = docs.join(rates, F.col("source").eqNullSafe(F.col(source)))
+    repeated = (joined.withColumn(copies, drawn).where(F.col(copies) > 0)
+                .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(copies)))))
+    shuffled = repeated.withColumn(order, F.xxhash64(F.lit(seed + 1), *key, F.col("copy")))
+    return shuffled.repartitionByRange(order).sortWithinPartitions(order).drop(source, rate, copies, order)

@@ -1,12 +1,13 @@
 """Personal data in text by weak supervision: labelers vote, EM weighs them.
 
 Candidates are spans shaped like an e-mail address, network address, card or
-phone number. Those that pass their kind's checks are taken as they are. For the
-others, and for bare groups of digits, three labelers vote: the span's own form,
-a gazetteer of words that announce personal data, and the text around. EM
-estimates how reliable each labeler is from how they agree over all documents,
-and a logistic classifier trained on its answer decides. Only the counts of the
-possible vote patterns, a few hundred rows, leave the tables.
+phone number, bare groups of digits, names of people and postal addresses. Spans
+of the first four kinds that pass their kind's checks are taken as they are. On
+all others three labelers vote, each from something else: the span's own form, a
+gazetteer of words right before it, and what else stands around. EM estimates
+how reliable each labeler is from how they agree over all documents, and a
+logistic classifier of votes and kind, trained on its answers, decides. Only the
+counts of the possible vote patterns, a few hundred rows, leave the tables.
 """
 
 from __future__ import annotations
@@ -18,6 +19,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Given names that are common where the languages of the corpus are spoken.
+GIVEN_NAMES = [
+    "Ahmed", "Alice", "Andrea", "Andreas", "Anna", "Anne", "Antonio", "Ayşe", "Barbara", "Carlos", "Carmen",
+    "Catherine", "Charles", "Christian", "Claire", "Daniel", "David", "Elena", "Elizabeth", "Emily", "Emma", "Fatima",
+    "François", "Frank", "Hans", "Helen", "Isabel", "Jack", "James", "Javier", "Jean", "Jennifer", "Johannes", "John",
+    "José", "Juan", "Julia", "Karen", "Karl", "Katarzyna", "Laura", "Linda", "Lucía", "Luis", "Manuel", "Marco",
+    "Maria", "María", "Marie", "Martin", "Mary", "Mehmet", "Michael", "Miguel", "Mohammed", "Nicolas", "Olga", "Oliver",
+    "Patricia", "Paul", "Peter", "Philippe", "Pierre", "Piotr", "Richard", "Robert", "Sarah", "Sabine", "Sofia",
+    "Sophie", "Stefan", "Susan", "Thomas", "Ursula", "Walter", "William", "Wolfgang"]
+STREETS = {"after": ["Avenue", "Drive", "Lane", "Road", "Square", "Street"],
+           "joined": ["allee", "gasse", "platz", "strasse", "straße", "weg"],
+           "before": ["Calle", "Plaza", "Rue", "Via", "calle", "rue", "via"]}
+
+
+def _any(words: list[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
 # Matches are those of the plain greedy patterns. Possessive quantifiers and the
 # look-behind keep very long runs of matching characters in linear time.
 PATTERNS = {
@@ -25,17 +44,27 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "number": r"(?<![0-9.+(-])\(?[0-9]{2,4}\)?[\x20/-][0-9]{3,4}[\x20-][0-9]{3,4}(?![0-9.-])",
+    "number": r"(?<![0-9.+(-])(?<!\+[0-9]{1,3}[\x20-])\(?[0-9]{2,4}\)?[\x20/-][0-9]{3,4}[\x20-][0-9]{3,4}(?![0-9.-])",
+    "person": rf"(?=[A-Z])(?<!\p{{L}}){_any(GIVEN_NAMES)}(?:\x20\p{{Lu}}\p{{Ll}}++){{1,2}}",
+    "address": rf"(?<![0-9])[0-9]{{1,5}}\x20(?:\p{{Lu}}\p{{Ll}}++\x20){{1,3}}{_any(STREETS['after'])}(?!\p{{L}})"
+               rf"|(?<!\p{{L}})\p{{Lu}}\p{{Ll}}{{2,30}}{_any(STREETS['joined'])}\x20[0-9]{{1,4}}(?![0-9])"
+               rf"|(?<!\p{{L}}){_any(STREETS['before'])}\x20\p{{Lu}}\p{{L}}++,?\x20[0-9]{{1,4}}(?![0-9])",
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
 # What a text must hold for a kind to be looked for at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]",
-         "number": r"[0-9]{3,4}[\x20-][0-9]{3,4}"}
-# Words that announce contact data, in the languages of the corpus.
-GAZETTEER = ["call", "card", "contact", "e-mail", "email", "fax", "handy", "karte", "kontakt", "mail", "mobile",
-             "phone", "tarjeta", "tel", "telefon", "teléfono", "téléphone"]
-# Words before figures that are no personal data.
-PLAIN_FIGURES = ["chapter", "figure", "isbn", "licence", "license", "page", "section", "table", "version"]
+         "number": r"[0-9]{3,4}[\x20-][0-9]{3,4}", "person": rf"(?=[A-Z]){_any(GIVEN_NAMES)}\x20\p{{Lu}}",
+         "address": rf"\x20(?=[A-Z]){_any(STREETS['after'])}|\x20[0-9](?<={_any(STREETS['joined'])}\x20[0-9])"
+                    rf"|\x20\p{{Lu}}(?<={_any(STREETS['before'])}\x20\p{{Lu}})"}
+# Words that announce personal data, in the languages of the corpus.
+GAZETTEER = ["address", "adresse", "anschrift", "appelez", "call", "card", "cell", "contact", "contacto", "dirección",
+             "e-mail", "email", "fax", "handy", "karte", "kontakt", "kreditkarte", "llame", "mail", "mobile", "móvil",
+             "name", "nombre", "nom", "phone", "portable", "rufnummer", "tarjeta", "tel", "telefon", "telephone",
+             "teléfono", "text", "téléphone", "whatsapp"]
+# Words before figures or names that are no personal data.
+PLAIN_WORDS = ["article", "chapter", "figure", "isbn", "issn", "kapitel", "licence", "license", "page", "saint",
+               "section", "seite", "serial", "table", "version"]
+TITLES = ["dr", "frau", "herr", "madame", "miss", "monsieur", "mr", "mrs", "ms", "prof", "señor", "señora"]
 LABELERS = ["form", "gazetteer", "context"]
 REACH = 40
 
@@ -77,16 +106,23 @@ def _matches(text: Column, kind: str) -> Column:
 
 
 def _votes(text: Column, span: Column) -> dict[str, Column]:
-    """Each labeler's vote on a span: 1 for personal data, -1 against, 0 for no opinion."""
+    """Each labeler's vote on a span: 1 for personal data, -1 against, 0 for no opinion.
+
+    No labeler sees what another one judges: the span, the word before it, the
+    rest of its surroundings.
+    """
     before = F.lower(F.substring(text, F.greatest(F.lit(1), span.start - REACH + 1),
                                  F.least(F.lit(REACH), span.start)))
-    around = F.substring(text, F.greatest(F.lit(1), span.start - REACH + 1), span.end - span.start + 2 * REACH)
-    word = lambda words: rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
+    after = F.substring(text, span.end + 1, F.lit(REACH))
+    last_word = lambda words: before.rlike(rf"(?<!\p{{L}}){_any(words)}(?!\p{{L}})[^\p{{L}}]*$")
+    contact = r"@[A-Za-z0-9]|\+[0-9]{1,3}[\x20(0-9]"
+    figures = r"(?:[0-9][^0-9\p{L}]+){3}[0-9]"
     return {
-        "form": F.when(span.valid | (span.kind == "number"), 1).otherwise(-1),
-        "gazetteer": F.when(before.rlike(word(GAZETTEER) + r"[^\p{L}]*$"), 1).otherwise(0),
-        "context": F.when(before.rlike(word(PLAIN_FIGURES)), -1).when(
-            around.rlike(word(GAZETTEER)) | around.contains("@"), 1).otherwise(0),
+        "form": F.when(span.kind == "address", 1).when(span.kind == "person", 0).when(
+            span.kind != "number", -1).when(span.end - span.start >= 12, 1).otherwise(0),
+        "gazetteer": F.when(last_word(GAZETTEER), 1).when(last_word(PLAIN_WORDS), -1).otherwise(0),
+        "context": F.when(before.rlike(contact) | after.rlike(contact) | before.rlike(rf"(?<!\p{{L}}){_any(TITLES)}\.?\x20$"),
+                          1).when(before.rlike(figures) | after.rlike(figures), -1).otherwise(0),
     }
 
 
@@ -105,76 +141,86 @@ def with_candidates(docs: DataFrame) -> DataFrame:
         (s.kind == "card") & (s.end - s.start >= 16)))
     return docs.withColumn("_found", found).withColumn("_spans", F.transform(kept, lambda s: F.struct(
         s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.valid.alias("valid"),
-        *[vote.alias(name) for name, vote in _votes(text, s).items()]))).drop("_found")
+        *[F.when(s.valid, 0).otherwise(vote).alias(name) for name, vote in _votes(text, s).items()]))).drop("_found")
 
 
 @dataclass
 class SpanClassifier:
-    """Logistic weights of each labeler's vote and the bias."""
+    """Logistic weights of each labeler's vote, a bias per kind, and how often each labeler is right."""
 
-    bias: float
+    biases: dict[str, float]
     weights: dict[str, float]
     reliabilities: dict[str, float]
 
     def score(self, span: Column) -> Column:
-        total = reduce(Column.__add__, [span[k] * w for k, w in self.weights.items()], F.lit(self.bias))
-        return 1 / (1 + F.exp(-total))
+        bias = F.coalesce(*[F.when(span.kind == k, F.lit(b)) for k, b in self.biases.items()])
+        return 1 / (1 + F.exp(-reduce(Column.__add__, [span[k] * w for k, w in self.weights.items()], bias)))
+
+
+def _sigmoid(x: float) -> float:
+    return 1 / (1 + math.exp(-x))
 
 
-def _expectation_maximisation(patterns: list[tuple[tuple[int, ...], int]], rounds: int) -> tuple[list[float], list]:
-    """Probability of personal data per vote pattern, and P(vote | class) per labeler."""
-    share = [min(0.95, max(0.05, 0.5 + 0.4 * sum(votes) / len(votes))) for votes, _ in patterns]
-    given = []
+def reliabilities(patterns: list[tuple[tuple[int, ...], int]], share: float = 0.3, rounds: int = 50) -> list[float]:
+    """How often each labeler is right where it votes, by expectation-maximisation.
+
+    ``patterns`` holds votes and their counts; ``share`` is the expected part of
+    personal data among open candidates. A labeler starts at 0.8, which also
+    counts as ten earlier votes, and never falls below 0.5: then it says nothing.
+    """
+    right = [0.8] * len(LABELERS)
     for _ in range(rounds):
-        given, mass = [], []
-        for side in (0, 1):
-            weight = [n * (p if side else 1 - p) for (_, n), p in zip(patterns, share)]
-            mass.append(sum(weight) + 1)
-            given.append([{v: (sum(w for (votes, _), w in zip(patterns, weight) if votes[j] == v) + 1)
-                           / (sum(weight) + 3) for v in (-1, 0, 1)} for j in range(len(LABELERS))])
-        for i, (votes, _) in enumerate(patterns):
-            no, yes = (mass[s] * math.prod(given[s][j][v] for j, v in enumerate(votes)) for s in (0, 1))
-            share[i] = yes / (yes + no)
-    return share, given
-
-
-def fit(docs: DataFrame, rounds: int = 50, steps: int = 400) -> SpanClassifier:
+        personal = [_sigmoid(_evidence(votes, right, share)) for votes, _ in patterns]
+        for j in range(len(LABELERS)):
+            cast = [(n, p if votes[j] > 0 else 1 - p) for (votes, n), p in zip(patterns, personal) if votes[j]]
+            agreed = (8 + sum(n * p for n, p in cast)) / (10 + sum(n for n, _ in cast))
+            right[j] = min(0.99, max(0.5, agreed))
+    return right
+
+
+def _evidence(votes: tuple[int, ...], right: list[float], share: float) -> float:
+    """Log-odds that a span with these votes is personal data."""
+    return math.log(share / (1 - share)) + sum(v * math.log(r / (1 - r)) for v, r in zip(votes, right))
+
+
+def fit(docs: DataFrame, share: float = 0.3, steps: int = 400) -> SpanClassifier:
     """Estimate the labelers' reliabilities over all of ``docs`` and train the classifier.
 
-    Texts without any candidate, or an empty table, give a classifier that adds nothing.
+    Each vote pattern counts by the root of its frequency, so that rare ones are
+    learned too. Without open candidates, the classifier adds nothing.
     """
-    votes = (with_candidates(docs.select("text")).select(F.inline("_spans"))
-             .groupBy(*LABELERS).count().collect())  # at most 3 votes to the power of the labelers
+    votes = (with_candidates(docs.select("text")).select(F.inline("_spans")).where(~F.col("valid"))
+             .groupBy("kind", *LABELERS).count().collect())  # at most 3 votes to the power of the labelers, per kind
     patterns = [(tuple(r[k] for k in LABELERS), r["count"]) for r in votes]
-    if not patterns:
-        return SpanClassifier(-10.0, dict.fromkeys(LABELERS, 0.0), dict.fromkeys(LABELERS, 0.5))
-    share, given = _expectation_maximisation(patterns, rounds)
-    bias, weights, total = 0.0, [0.0] * len(LABELERS), sum(n for _, n in patterns)
+    right = reliabilities(patterns, share)
+    biases, weights = dict.fromkeys(PATTERNS, -10.0), [0.0] * len(LABELERS)
+    biases |= dict.fromkeys((r.kind for r in votes), 0.0)
+    total = sum(math.sqrt(n) for _, n in patterns)
     for _ in range(steps):
-        errors = [n / total * (p - 1 / (1 + math.exp(-bias - sum(w * v for w, v in zip(weights, votes)))))
-                  for (votes, n), p in zip(patterns, share)]
-        bias += 2 * sum(errors)
-        weights = [w + 2 * (sum(e * votes[j] for e, (votes, _) in zip(errors, patterns)) - 1e-4 * w)
-                   for j, w in enumerate(weights)]
-    agree = {k: (given[1][j][1] + given[0][j][-1] + given[0][j][0]) / 2 for j, k in enumerate(LABELERS)}
-    return SpanClassifier(bias, dict(zip(LABELERS, weights)), agree)
+        errors = [math.sqrt(n) / total * (_sigmoid(_evidence(v, right, share)) - _sigmoid(
+            biases[r.kind] + sum(w * x for w, x in zip(weights, v)))) for r, (v, n) in zip(votes, patterns)]
+        for r, error in zip(votes, errors):
+            biases[r.kind] += 4 * error
+        weights = [w + 4 * sum(e * v[j] for e, (v, _) in zip(errors, patterns)) for j, w in enumerate(weights)]
+    return SpanClassifier(biases, dict(zip(LABELERS, weights)), dict(zip(LABELERS, right)))
 
 
-def with_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float = 0.9) -> DataFrame:
+def with_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float = 0.8) -> DataFrame:
     """Add ``spans`` to ``docs``: the personal data of each whole ``text``.
 
     Spans are structs of kind, start and end (exclusive) in code points, by kind
     as listed in PATTERNS, then start. Spans that pass their kind's checks are
-    always there; matches that fail them are ``likely_`` and their kind. These and
-    bare numbers need a score of ``threshold`` and a word of the gazetteer before
-    them. A null text has no spans. Each row is judged alone, so repeated rows get
-    equal spans.
+    always there; matches that fail them are ``likely_`` and their kind. These,
+    bare numbers, people and addresses need a score of ``threshold``. A null text
+    has no spans. Each row is judged alone, so repeated rows get equal spans. A
+    column named ``spans`` is replaced; all others stay.
     """
-    base = lambda s: s.valid & s.kind.isin(BASE_KINDS)
-    added = lambda s: (s.gazetteer == 1) & (s.context >= 0) & (model.score(s) >= threshold)
-    return with_candidates(docs).withColumn("spans", F.transform(
-        F.filter("_spans", lambda s: base(s) | added(s)), lambda s: F.struct(
-            F.when(base(s) | ~s.kind.isin(BASE_KINDS), s.kind).otherwise(F.concat(F.lit("likely_"), s.kind)).alias("kind"), s.start.alias("start"), s.end.alias("end")))).drop("_spans")
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("_row")
+    kind = lambda s: F.when(s.valid | ~s.kind.isin(BASE_KINDS), s.kind).otherwise(F.concat(F.lit("likely_"), s.kind))
+    found = F.transform(F.filter("_spans", lambda s: s.valid | (model.score(s) >= threshold)), lambda s: F.struct(
+        kind(s).alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    return with_candidates(docs.select(row, "text")).select(
+        *[F.col("_row")[c].alias(c) for c in docs.columns if c.lower() != "spans"], found.alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -37,6 +37,14 @@ def test_a_language_with_one_document_is_known(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {1: "aa", 2: "aa", 3: "bb"}
 
 
+def test_sample_holds_the_first_documents_of_each_language(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, "xb").otherwise("xa").alias("lang"))
+    rows = docs.withColumn("order", F.xxhash64("doc_id")).orderBy("order").collect()
+    first = {lang: [r.doc_id for r in rows if r.lang == lang][:150] for lang in ("xa", "xb")}
+    found = sorted(r.doc_id for r in language._sampled_ids(docs, 150).collect())
+    assert found == sorted(first["xa"] + first["xb"]) and len(found) == 250
+
+
 def test_filter_answers_all_languages_of_an_ngram():
     grams = language.ngram_hashes("abcd", 4)
     model = language.LanguageFilter.build([f"l{i}" for i in range(70)], 4, np.repeat(grams[:1], 2), np.array([3, 69]), 12)
@@ -60,4 +68,6 @@ def test_mix_reaches_weights_and_repeats_itself(spark):
     large = {r.source: r.rate for r in repetition_rates(docs, {None: 0, "book": 1}).collect()}
     assert large["web"] == 0 and abs(large["book"] - 11.1) < 1e-9
     assert mix_sources(docs.where("false")).count() == 0
+    own = mix_sources(docs.withColumn("_rate", F.lit("own")).withColumn("_Order", F.lit(3)))
+    assert own.columns == [*docs.columns, "_rate", "_Order"] and own.select("_rate", "_Order").distinct().count() == 1
     assert mix_sources(docs.withColumn("text", F.lit(None).cast("string"))).count() > 0

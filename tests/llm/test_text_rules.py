@@ -45,6 +45,28 @@ def test_announced_numbers_are_added(spark):
     assert pii.mask_personal_data(docs.where("false")).count() == 0
 
 
+def test_classifier_tells_people_and_numbers_from_plain_ones(spark):
+    personal = ["contact: Maria Lindt, maria@lindt.example", "write to Mr. Peter Novak or Dr. Anna Weiss",
+                "phone (030) 123 4567, mail x@y.example", "address: 12 Long Oak Street", "Anschrift: Lindenstraße 14",
+                "call 555 123 4567 now"]
+    plain = ["serial 555 123 4567", "Saint Peter Church burnt down", "table 030 123 4567 and 7, 4, 9, 12, 3",
+             "Johannes Kepler saw it", "isbn 978 3161 4841", "version 4111 1111 1111 1112"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate((personal + plain) * 20)], "doc_id long, text string")
+    docs = docs.withColumn("_spans", F.lit("own")).withColumn("_row", F.lit(7))
+    rows = pii.with_personal_data(docs, pii.fit(docs)).collect()
+    found = {r.text: {r.text[s.start:s.end] for s in r.spans if s.kind not in PERSONAL} for r in rows}
+    assert all(r._spans == "own" and r._row == 7 for r in rows)
+    assert found == dict.fromkeys(plain, set()) | dict(zip(personal, [
+        {"Maria Lindt"}, {"Peter Novak", "Anna Weiss"}, {"(030) 123 4567"}, {"12 Long Oak Street"},
+        {"Lindenstraße 14"}, {"555 123 4567"}]))
+
+
+def test_labelers_that_disagree_with_the_others_lose_their_say():
+    patterns = [((1, 1, 1), 400), ((-1, -1, -1), 400), ((1, -1, 1), 200), ((-1, 1, -1), 200)]
+    form, gazetteer, context = pii.reliabilities(patterns)
+    assert form > 0.95 and context > 0.95 and 0.6 < gazetteer < 0.72
+
+
 def test_secrets_are_scanned_once_and_found_on_all_paths(spark, tmp_path):
     texts = ["Api_Key = 'abc/def+1'", "token: short", "AKIA" + "A1" * 8, "\U0001f600 " + "0af" * 8, None,
              "Api_Key = 'abc/def+1'", "-----BEGIN RSA PRIVATE KEY-----"]
