@@ -45,12 +45,14 @@ def _order() -> Column:
     return F.struct(*[F.col(c) for c in CHANGE_ORDER])
 
 
-def _doc_struct() -> Column:
-    return F.struct(*[F.col(c) for c in DOC_FIELDS], F.col("changed_at"), F.col("change_id"))
+def _narrow(changes: DataFrame) -> DataFrame:
+    """Valid changes without their documents, which per-id choices do not need."""
+    return valid_changes(changes.select("change_id", "id", "op", "changed_at"))
 
 
-def _unpack(prefix: str) -> list[Column]:
-    return [F.col(f"{prefix}.{c}").alias(c) for c in DOC_FIELDS]
+def _with_documents(chosen: DataFrame, changes: DataFrame) -> DataFrame:
+    """``chosen`` (one row per change_id) with the documents of those changes."""
+    return chosen.join(changes.select("change_id", *DOC_FIELDS), "change_id").distinct()
 
 
 def existence(ids: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,15 +68,12 @@ def insert_absent(stored: DataFrame, changes: DataFrame):
     Returns ``(inserted, outcomes)``: the new rows (family fields and ``_ts``)
     and one outcome per incoming create, ``created`` or ``exists``.
     """
-    creates = valid_changes(changes).where(F.col("op") == "create")
-    first = (creates.groupBy("id").agg(F.min_by(_doc_struct(), _order()).alias("_d"))
-             .join(stored.select("id"), "id", "left_anti"))
-    inserted = first.select("id", *_unpack("_d"), F.col("_d.changed_at").alias("_ts"),
-                            F.col("_d.change_id").alias("_change_id"))
-    won = inserted.select("id", F.col("_change_id").alias("change_id"), F.lit("created").alias("_o"))
-    outcomes = (creates.select("change_id", "id", "op").join(won, ["id", "change_id"], "left")
+    creates = _narrow(changes).where(F.col("op") == "create")
+    won = (creates.groupBy("id").agg(F.min(_order()).alias("_first")).join(stored.select("id"), "id", "left_anti")
+           .select("id", F.col("_first.change_id").alias("change_id"), F.col("_first.changed_at").alias("_ts")))
+    outcomes = (creates.join(won.select("id", "change_id", F.lit("created").alias("_o")), ["id", "change_id"], "left")
                 .select("change_id", "id", "op", F.coalesce("_o", F.lit("exists")).alias("outcome")))
-    return inserted.drop("_change_id"), outcomes
+    return _with_documents(won, changes).select("id", *DOC_FIELDS, "_ts"), outcomes
 
 
 def replace_existing(stored: DataFrame, changes: DataFrame):
@@ -83,14 +82,13 @@ def replace_existing(stored: DataFrame, changes: DataFrame):
     Returns ``(rows, outcomes)``: every stored row afterwards with a
     ``replaced`` flag, and ``replaced`` / ``not_found`` per update id.
     """
-    updates = (valid_changes(changes).where(F.col("op") == "replace")
-               .groupBy("id").agg(F.max_by(_doc_struct(), _order()).alias("_u")))
-    joined = stored.join(updates, "id", "left")
+    updates = (_narrow(changes).where(F.col("op") == "replace").groupBy("id").agg(F.max(_order()).alias("_last"))
+               .select("id", F.col("_last.change_id").alias("change_id"), F.col("_last.changed_at").alias("_ts")))
+    used = _with_documents(updates.join(stored.select("id"), "id", "left_semi"), changes)
+    joined = stored.join(used.select("id", F.struct(*DOC_FIELDS, "_ts").alias("_u")), "id", "left")
     hit = F.col("_u").isNotNull()
-    rows = joined.select(
-        "id", *[F.when(hit, F.col(f"_u.{c}")).otherwise(F.col(c)).alias(c) for c in DOC_FIELDS],
-        F.when(hit, F.col("_u.changed_at")).otherwise(F.col("_ts")).alias("_ts"),
-        hit.alias("replaced"))
+    rows = joined.select("id", *[F.when(hit, F.col("_u")[c]).otherwise(F.col(c)).alias(c) for c in [*DOC_FIELDS, "_ts"]],
+                         hit.alias("replaced"))
     outcomes = (updates.select("id").join(stored.select("id", F.lit(True).alias("_s")), "id", "left")
                 .select("id", F.when(F.col("_s"), "replaced").otherwise("not_found").alias("outcome")))
     return rows, outcomes
@@ -116,13 +114,13 @@ def upsert_last(stored: DataFrame, changes: DataFrame) -> DataFrame:
     A last ``delete`` removes the id; a last ``create`` or ``replace`` writes its
     document with ``_ts`` = its changed_at. Untouched rows keep their ``_ts``.
     """
-    last = (valid_changes(changes).groupBy("id")
-            .agg(F.max_by(F.struct(F.col("op").alias("op"), _doc_struct().alias("d")), _order()).alias("_l")))
+    last = (_narrow(changes).groupBy("id").agg(F.max_by(F.struct("op", "change_id", "changed_at"), _order()).alias("_l"))
+            .select("id", "_l.*"))
     kept = stored.join(last.select("id"), "id", "left_anti")
-    written = last.where(F.col("_l.op") != "delete").select(
-        "id", *[F.col(f"_l.d.{c}").alias(c) for c in DOC_FIELDS],
-        F.col("_l.d.changed_at").alias("_ts"))
-    return kept.select("id", *DOC_FIELDS, "_ts").unionByName(written)
+    written = _with_documents(last.where(F.col("op") != "delete").select(
+        "id", "change_id", F.col("changed_at").alias("_ts")), changes)
+    columns = ["id", *DOC_FIELDS, "_ts"]
+    return kept.select(*columns).unionByName(written.select(*columns))
 
 
 def decide_in_order(stored: DataFrame, changes: DataFrame, chunks: int | None = None) -> DataFrame:
@@ -139,7 +137,7 @@ def decide_in_order(stored: DataFrame, changes: DataFrame, chunks: int | None =
     Returns change_id, id, op, changed_at, outcome, whether the id is ``stored``,
     and the range (``chunk``), ascending in the order of an id's changes.
     """
-    narrow = valid_changes(changes.select("change_id", "id", "op", "changed_at"))
+    narrow = _narrow(changes)
     keys = ["id", *CHANGE_ORDER]
     ranged = narrow.repartitionByRange(chunks, *keys) if chunks else narrow.repartitionByRange(*keys)
     ch = materialize(ranged.withColumn("chunk", F.spark_partition_id())
@@ -162,11 +160,6 @@ def decide_in_order(stored: DataFrame, changes: DataFrame, chunks: int | None =
     return ch.select("change_id", "id", "op", "changed_at", outcome.alias("outcome"), "stored", "chunk")
 
 
-def _with_documents(chosen: DataFrame, changes: DataFrame) -> DataFrame:
-    """``chosen`` (one row per change_id) with the documents of those changes."""
-    return chosen.join(changes.select("change_id", *DOC_FIELDS), "change_id").distinct()
-
-
 def apply_in_order(stored: DataFrame, changes: DataFrame, chunks: int | None = None):
     """Apply changes one at a time per id, by the rules of ``decide_in_order``.
 
