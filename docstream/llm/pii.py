@@ -51,11 +51,11 @@ PATTERNS = {
                rf"|(?<!\p{{L}}){_any(STREETS['before'])}\x20\p{{Lu}}\p{{L}}++,?\x20[0-9]{{1,4}}(?![0-9])",
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
-# What a text must hold for a kind to be looked for at all.
+# What a text must hold for a kind to be looked for at all. Word lists are only tried where a cheap form fits.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]",
-         "number": r"[0-9]{3,4}[\x20-][0-9]{3,4}", "person": rf"(?=[A-Z]){_any(GIVEN_NAMES)}\x20\p{{Lu}}",
-         "address": rf"\x20(?=[A-Z]){_any(STREETS['after'])}|\x20[0-9](?<={_any(STREETS['joined'])}\x20[0-9])"
-                    rf"|\x20\p{{Lu}}(?<={_any(STREETS['before'])}\x20\p{{Lu}})"}
+         "number": r"[0-9]{3,4}[\x20-][0-9]{3,4}", "person": rf"[A-Z]\p{{Ll}}++\x20\p{{Lu}}(?<={_any(GIVEN_NAMES)}\x20\p{{Lu}})",
+         "address": rf"\x20(?:(?=[A-Z]){_any(STREETS['after'])}|[0-9](?<={_any(STREETS['joined'])}\x20[0-9])"
+                    rf"|\p{{Lu}}(?<={_any(STREETS['before'])}\x20\p{{Lu}}))"}
 # Words that announce personal data, in the languages of the corpus.
 GAZETTEER = ["address", "adresse", "anschrift", "appelez", "call", "card", "cell", "contact", "contacto", "dirección",
              "e-mail", "email", "fax", "handy", "karte", "kontakt", "kreditkarte", "llame", "mail", "mobile", "móvil",
