@@ -7,7 +7,8 @@ JVM with no Python per row. Rules of the conversion:
   elements are allowed;
 * an element with no attributes and no child elements is its trimmed text,
   typed: numbers (leading zeros, ``+`` and thousands commas allowed), ``true``
-  and ``false`` in any case, otherwise a string; empty text gives null;
+  and ``false`` in any case, otherwise a string; empty text gives null. Commas
+  anywhere else, as in ``1,5``, leave a string;
 * any other element is an object: attributes as plain keys, child elements as
   keys, remaining text under ``content``; a repeated name becomes an array in
   document order;
@@ -31,17 +32,40 @@ from pyspark.sql import functions as F
 DECLARATION = r"^\x{FEFF}?(\s*<\?xml[^>]*\?>)?"
 DOCUMENT_OPTIONS = {"attributePrefix": "", "valueTag": "content"}
 
+# A whole value that would be a number but for commas that do not group thousands,
+# cut at its first comma.
+_TAIL = r"(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]++)?\s*+[<\"']"
+_UNGROUPED = (rf"""([>"']\s*+[+-]?(?![0-9]{{1,3}}(?:,[0-9]{{3}})++{_TAIL})[0-9.]*+,)"""
+              r"""(?=[0-9,.]*+(?:[eE][+-]?[0-9]++)?\s*+[<"'])""")
+
+
+def _unused_name(text: Column) -> Column:
+    """A name made from a hash of the payload, which therefore cannot hold it."""
+    return F.concat(F.lit("_"), F.hex(F.xxhash64(text)))
+
 
 def _wrapped(text: Column) -> Column:
     """The payload inside one element, so that each top-level element becomes a key of the document.
 
-    ``from_xml`` drops the outermost element. Its name is made from a hash of the
-    payload, which therefore cannot close it.
+    ``from_xml`` drops the outermost element.
     """
-    name = F.concat(F.lit("_"), F.hex(F.xxhash64(text)))
+    name = _unused_name(text)
     return F.concat(F.lit("<"), name, F.lit(">"), F.regexp_replace(text, DECLARATION, ""), F.lit("</"), name, F.lit(">"))
 
 
+def _document(text: Column) -> Column:
+    """The VARIANT of a well-formed payload.
+
+    ``from_xml`` ignores every comma in a number. A mark after the comma of an
+    ungrouped one keeps that value a string, and leaves again with the JSON text.
+    """
+    mark = _unused_name(text)
+    read = lambda payload: F.from_xml(payload, "variant", DOCUMENT_OPTIONS)
+    marked = F.regexp_replace(_wrapped(text), F.lit(_UNGROUPED), F.concat(F.lit("$1"), mark))
+    return F.when(_wrapped(text).rlike(_UNGROUPED), F.parse_json(F.replace(F.to_json(read(marked)), mark, F.lit("")))).otherwise(
+        read(_wrapped(text)))
+
+
 def well_formed(text: Column) -> Column:
     """True when the (wrapped) payload is well-formed XML."""
     return F.from_xml(_wrapped(text), "_corrupt_record STRING")["_corrupt_record"].isNull()
@@ -79,9 +103,7 @@ def with_xml_document(df: DataFrame, text_col: str = "value_text") -> DataFrame:
     """
     text = F.col(text_col)
     checked = df.withColumn("_xml_ok", well_formed(text))
-    parsed = checked.withColumn(
-        "_xml_doc",
-        F.from_xml(F.when(F.col("_xml_ok"), _wrapped(text)), "variant", DOCUMENT_OPTIONS))
+    parsed = checked.withColumn("_xml_doc", F.when(F.col("_xml_ok"), _document(text)))
     is_object = F.schema_of_variant(F.col("_xml_doc")).startswith("OBJECT")
     reason = (F.when(text.isNull(), F.lit("null_payload"))
               .when(~text.contains("<"), F.lit("not_a_document"))

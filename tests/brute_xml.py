@@ -4,7 +4,7 @@ import xml.parsers.expat
 from decimal import Decimal
 
 _DECL = re.compile(r"^\s*<\?xml[^>]*\?>")
-_NUM = re.compile(r"^[+-]?(\d[\d,]*)?(\.\d*)?([eE][+-]?\d+)?$")
+_NUM = re.compile(r"^[+-]?(\d{1,3}(?:,\d{3})+|\d+)?(\.\d*)?([eE][+-]?\d+)?$")
 _WRAP = "brute_force_wrapper"
 
 
@@ -14,7 +14,7 @@ def typed(text):
         return None
     if t.lower() in ("true", "false"):
         return t.lower() == "true"
-    if _NUM.match(t) and any(c.isdigit() for c in t) and not t.startswith(","):
+    if _NUM.match(t) and any(c.isdigit() for c in t):
         v = Decimal(t.replace(",", ""))
         if v == v.to_integral_value():
             return int(v)

@@ -21,6 +21,11 @@ GOLDEN = [
     ("<r>hi<a>1</a>bye</r>", {"r": {"a": 1, "content": ["hi", "bye"]}}, None),
     ("<r><a/><b></b></r>", {"r": {"a": None, "b": None}}, None),
     ("<r><a>007</a><b>1,000</b><c>+5</c></r>", {"r": {"a": 7, "b": 1000, "c": 5}}, None),
+    ("<r a='1,2' b='1,234'><c> 12,34 </c><d>1234,567</d><e>,5</e><f>1,234,567.5</f><g>1,234,5</g><h>1,2, 3</h></r>",
+     {"r": {"a": "1,2", "b": 1234, "c": "12,34", "d": "1234,567", "e": ",5", "f": 1234567.5, "g": "1,234,5",
+            "h": "1,2, 3"}}, None),
+    ("<r><a>1.5,000</a><b>1,2e3</b><c>-1,000</c></r>", {"r": {"a": "1.5,000", "b": "1,2e3", "c": -1000}}, None),
+    ("<r>1,5<a>0.0000001</a></r>", {"r": {"a": 1e-7, "content": "1,5"}}, None),
     ("<r><a>TRUE</a><b>null</b></r>", {"r": {"a": True, "b": "null"}}, None),
     ("<r><a><![CDATA[12]]></a></r>", {"r": {"a": 12}}, None),
     ("<r>x &amp; y &#65;</r>", {"r": "x & y A"}, None),
