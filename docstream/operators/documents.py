@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docstream.functions.words import split_words
 from docstream.functions.xml import root_name
+from docstream.session import materialize
 from docstream.sources.feed import POSITION
 
 
@@ -44,38 +45,48 @@ def field_equals(doc: Column, path: list[str], value: str) -> Column:
     return (F.schema_of_variant(at) == "STRING") & (F.variant_get(at, "$", "string") == F.lit(value))
 
 
-# Every value inside every document, as (document, path, value): a recursive
+def shape(doc: Column) -> Column:
+    """The document's JSON text with every string empty; keys, which are XML names, and all other values stay."""
+    plain = F.regexp_replace(F.to_json(doc), r"\\.", "_")
+    # A mark, which no JSON text holds, follows each key and each opening quote of a value.
+    marked = F.regexp_replace(plain, r'("[^"]*+"(?=:))|(")[^"]*+"', "$1$2\x01")
+    return F.replace(F.replace(marked, F.lit("\x01:"), F.lit(":")), F.lit("\x01"), F.lit('"'))
+
+
+# Every value inside every kind of document, as (document, path, value): a recursive
 # walk with variant_explode, one level per step (keys joined by '.', '[]' after
 # an array step), then one row per path and value type with its document count.
 SCHEMA_PROFILE_SQL = """
-WITH RECURSIVE nodes(pid, path, v) AS (
-  SELECT d.pid, e.key, e.value FROM {docs} d, LATERAL variant_explode(d.doc) e
+WITH RECURSIVE nodes(shape, documents, path, v) AS (
+  SELECT d.shape, d.documents, e.key, e.value FROM {docs} d, LATERAL variant_explode(d.doc) e
   UNION ALL
-  SELECT n.pid, CASE WHEN e.key IS NULL THEN n.path || '[]' ELSE n.path || '.' || e.key END, e.value
+  SELECT n.shape, n.documents, CASE WHEN e.key IS NULL THEN n.path || '[]' ELSE n.path || '.' || e.key END, e.value
   FROM nodes n, LATERAL variant_explode(n.v) e
 )
-SELECT path,
+SELECT path, type, sum(documents) AS documents FROM (
+SELECT DISTINCT shape, documents, path,
        CASE WHEN schema_of_variant(v) LIKE 'OBJECT%' THEN 'object'
             WHEN schema_of_variant(v) LIKE 'ARRAY%' THEN 'array'
             WHEN schema_of_variant(v) = 'STRING' THEN 'string'
             WHEN schema_of_variant(v) = 'BOOLEAN' THEN 'boolean'
             WHEN schema_of_variant(v) = 'VOID' THEN 'null'
-            ELSE 'number' END AS type,
-       count(DISTINCT pid) AS documents
-FROM nodes GROUP BY 1, 2
+            ELSE 'number' END AS type
+FROM nodes) GROUP BY path, type
 """
 
 
 def schema_profile(converted: DataFrame) -> DataFrame:
     """Field paths and value types of accepted documents, with document counts.
 
-    Paths join keys with ``.`` and mark each array step with ``[]``. The walk is
+    Paths join keys with ``.`` and mark each array step with ``[]``. Documents
+    alike but for their values are counted first and walked once. The walk is
     a recursive query in Spark SQL; its depth is that of the deepest document,
     so the session's guards on recursion rows and levels are lifted.
     """
     spark = converted.sparkSession
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
-    docs = converted.where(F.col("reason").isNull()).select(
-        F.concat_ws(":", *[F.col(c).cast("string") for c in POSITION]).alias("pid"), "doc")
-    return spark.sql(SCHEMA_PROFILE_SQL, docs=docs)
+    numberless = F.regexp_replace(shape(F.col("doc")), r"(?<=[:,\[])-?[0-9][0-9.eE+-]*+(?=[,}\]])", "0")
+    shapes = (converted.where(F.col("reason").isNull()).select(*POSITION, numberless.alias("json")).distinct()
+              .groupBy("json").agg(F.min(F.struct(*POSITION)).alias("shape"), F.count(F.lit(1)).alias("documents")))
+    return spark.sql(SCHEMA_PROFILE_SQL, docs=materialize(shapes).select("shape", "documents", F.parse_json("json").alias("doc")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docstream.functions.family import with_family_row
 from docstream.functions.json import document_json, with_json_document
 from docstream.operators import catalog
-from docstream.operators.documents import schema_profile, tokens
+from docstream.operators.documents import schema_profile, shape, tokens
 from docstream.session import shared_dir
 
 
@@ -63,3 +63,10 @@ def test_clusters_need_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Cluster)
+
+
+def test_documents_alike_but_for_their_texts_have_one_shape(spark):
+    texts = ['{"a":"x","b":["y: \\"z\\"",1,null]}', '{"a":"","b":["\\\\",1,null]}', '{"a":"x","b":["y",true,null]}']
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").select("text", shape(F.parse_json("text")).alias("shape"))
+    found = {r.text: r["shape"] for r in docs.collect()}
+    assert [found[t] for t in texts] == ['{"a":"","b":["",1,null]}'] * 2 + ['{"a":"","b":["",true,null]}']
