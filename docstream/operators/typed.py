@@ -8,6 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docstream.operators.documents import shape
+from docstream.session import materialize
+
 CONTENT = "content"  # where a plain value goes that elsewhere is an object
 
 # Every value of every document with its keys from the top; list elements stand at the path of their list.
@@ -64,7 +67,9 @@ def document_fields(documents: DataFrame) -> Field:
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     root = Field()
-    for row in spark.sql(VALUE_KINDS_SQL, docs=documents.select("doc")).collect():
+    # Documents alike but for their texts have the same fields and kinds, and are walked once.
+    shapes = materialize(documents.select(shape(F.col("doc")).alias("json")).distinct()).select(F.parse_json("json").alias("doc"))
+    for row in spark.sql(VALUE_KINDS_SQL, docs=shapes).collect():
         at = root
         for name in row.path:
             at = at.fields.setdefault(name, Field())
