@@ -78,7 +78,7 @@ def key_activity(records: DataFrame, output: str, checkpoint: str,
     The aggregation is partial before the state store, so a hot key adds one
     state update per task and batch, not one per record.
     """
-    keyed = records.dropDuplicates(POSITION).where(F.col("key").isNotNull())
+    keyed = records.select(*POSITION, "key", "timestamp").dropDuplicates(POSITION).where(F.col("key").isNotNull())
     state = keyed.groupBy(key_text("key").alias("key_text")).agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))
@@ -94,7 +94,7 @@ def windowed_counts(records: DataFrame, output: str, checkpoint: str, window: st
     count is written once, when the watermark passes its end. De-duplication
     includes the timestamp so its state is evicted by the same watermark.
     """
-    timed = (records.withWatermark("timestamp", watermark)
+    timed = (records.select(*POSITION, "timestamp").withWatermark("timestamp", watermark)
              .dropDuplicates([*POSITION, "timestamp"]))
     counts = (timed.groupBy(F.window("timestamp", window).alias("w"), "topic")
               .agg(F.count(F.lit(1)).alias("records"))

@@ -29,3 +29,12 @@ def test_late_records_are_dropped(spark, tmp_path):
     assert (0, 2) in out
     assert all(n == 2 for _, n in out)
     assert {h for h, _ in out} <= set(range(6))
+
+
+def test_payloads_are_not_shuffled(spark, tmp_path):
+    _records(spark, [("t", 1, 5)]).write.parquet(f"{tmp_path}/landing/a")
+    q = windowed_counts(read_message_files(spark, f"{tmp_path}/landing/*", stream=True),
+                        str(tmp_path / "out"), str(tmp_path / "ck"), processing_time=None)
+    q.awaitTermination()
+    plan = q._jsq.explainInternal(False)
+    assert "Exchange" in plan and "value#" not in plan
