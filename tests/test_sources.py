@@ -1,8 +1,9 @@
 """Topic subscription and the broker source."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from docstream.sources.feed import read_topics, stream_path, topic_list
+from docstream.sources.feed import dealt, read_topics, stream_path, topic_list
 
 
 def test_topic_list_keeps_first_occurrence_and_exact_names():
@@ -22,3 +23,9 @@ def test_single_file_becomes_a_glob(tmp_path):
     f.write_bytes(b"")
     assert stream_path(str(f)).endswith("feed.parque[t]")
     assert stream_path(str(tmp_path)) == str(tmp_path)
+
+
+def test_records_of_one_file_are_dealt_to_all_cores(spark):
+    records = spark.range(1000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset")).coalesce(1)
+    used = dealt(records).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used >= spark.sparkContext.defaultParallelism
