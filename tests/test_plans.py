@@ -15,7 +15,7 @@ def test_payload_parsed_twice_at_most(spark):
     q = docs.where(F.col("reason").isNull() & (F.col("topic") == "family-intake")).select(
         "offset", F.to_json("doc").alias("j"))
     plan = _plan(q)
-    assert plan.count("from_xml(") == 2
+    assert plan.count("from_xml(") == 1
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,family-intake)]" in plan
 
 

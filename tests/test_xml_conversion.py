@@ -40,6 +40,7 @@ GOLDEN = [
     ("<r a=1/>", None, "malformed"),
     ("<!DOCTYPE r><r>1</r>", None, "malformed"),
     ("<a>1</a></_w><b>", None, "malformed"),
+    ("<a>1</a></_payload><_payload><b>2</b>", None, "malformed"),
     ("<r><!-- </_w> -->1</r>", {"r": 1}, None),
     ("\ufeff<?xml version='1.0'?><r>1</r>", {"r": 1}, None),
     ("\ufeff<r>1</r>", {"r": 1}, None),
