@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docstream.functions.json import document_json
-from docstream.functions.xml import with_xml_document
+from docstream.functions.xml import with_xml_json
 from docstream.operators.collection import write_table
 from docstream.operators.documents import tokens
 from docstream.sources.feed import POSITION, decode, key_text
@@ -49,8 +48,8 @@ def dedup_positions(records: DataFrame, output: str, checkpoint: str,
 
 
 def _json_texts(records: DataFrame) -> DataFrame:
-    conv = with_xml_document(decode(records.dropDuplicates(POSITION)))
-    return conv.where(F.col("reason").isNull()).select(*POSITION, document_json(F.col("doc")).alias("json"))
+    conv = with_xml_json(decode(records.dropDuplicates(POSITION)))
+    return conv.where(F.col("reason").isNull()).select(*POSITION, "json")
 
 
 def word_count_per_batch(records: DataFrame, output: str, checkpoint: str,

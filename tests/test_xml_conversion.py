@@ -10,7 +10,7 @@ from tables import data_dir
 from docstream.functions.family import with_family_row
 from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json, with_json_document
-from docstream.functions.xml import with_xml_document
+from docstream.functions.xml import with_xml_document, with_xml_roots
 from docstream.plans import feed
 
 # Payloads and the documents (or reasons) they must give; the payloads are made up for the test.
@@ -73,6 +73,29 @@ def test_feed_matches_brute_force(spark, folder):
         assert (json.loads(r.doc) if r.doc else None, r.reason) == (doc, reason), r.value_text
 
 
+# Words alone in an element, beside look-alikes of the names they are read as; made up for the test.
+WORDS = [
+    ("<r><a>Word</a><a>true</a><a>x y</a><b>a.b-c</b></r>", {"r": {"a": ["Word", True, "x y"], "b": "a.b-c"}}),
+    ("<r><a k='v'>W</a><a>W<b/></a><c>W<!-- c --></c></r>",
+     {"r": {"a": [{"k": "v", "content": "W"}, {"b": None, "content": "W"}], "c": "W"}}),
+    ("<r><![CDATA[<a>Word</a>]]></r>", {"r": "<a>Word</a>"}),
+    ("<r><a>_word-b</a><b><_word-x/></b></r>", {"r": {"a": "_word-b", "b": {"_word-x": None}}}),
+    ("<r>1,5<a>Word</a></r>", {"r": {"a": "Word", "content": "1,5"}}),
+    ("tail<r/>", {"r": None, "content": "tail"}),
+]
+
+
+def test_words_stay_texts(spark):
+    assert {p: (d, r) for p, d, r in _convert(spark, [w for w, _ in WORDS])} == {w: (doc, None) for w, doc in WORDS}
+
+
+def test_roots_are_the_keys_of_the_document(spark):
+    texts = [g[0] for g in GOLDEN] + [w for w, _ in WORDS] + ["<!-- a --><?b c?>", "<![CDATA[x]]>", "<a/><a/>"]
+    want = {p: (sorted(d) if d else None, r) for p, d, r in _convert(spark, texts)}
+    got = with_xml_roots(spark.createDataFrame([(t,) for t in texts], "value_text string")).collect()
+    assert {r.value_text: (sorted(r.roots) if r.roots else None, r.reason) for r in got} == want
+
+
 def test_json_text_round_trip(spark):
     rows = feed.document_to_json(spark, data_dir("odd")).collect()
     for r in rows:
