@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docstream.functions.words import split_words
-from docstream.functions.xml import root_name
+from docstream.functions.xml import single_root
 from docstream.session import materialize
 from docstream.sources.feed import POSITION
 
 
 def root_counts(converted: DataFrame) -> DataFrame:
-    """Accepted documents per topic and root element name.
+    """Accepted documents per topic and root element name, from records with their ``roots``.
 
     Positions are de-duplicated on (position, root) only, so redelivered
     copies may be converted where they are read without moving payloads.
     """
     return (converted.where(F.col("reason").isNull())
-            .select(*POSITION, root_name(F.col("doc")).alias("root")).distinct()
+            .select(*POSITION, single_root(F.col("roots")).alias("root")).distinct()
             .groupBy("topic", "root")
             .agg(F.count(F.lit(1)).alias("documents")))
 
