@@ -19,6 +19,11 @@ def test_payload_parsed_twice_at_most(spark):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,family-intake)]" in plan
 
 
+def test_values_are_typed_only_where_needed(spark):
+    for job in (feed.sequential_names, feed.ingest_counts, feed.root_element_counts, feed.records_per_hour):
+        assert "variant" not in _plan(job(spark, data_dir("sf0.001"))).lower()
+
+
 def test_conversion_stays_in_the_jvm(spark):
     for df in (feed.xml_to_document(spark, data_dir("sf0.001")), feed.assign_ids(spark, data_dir("sf0.001")),
                feed.word_count(spark, data_dir("sf0.001"))):
