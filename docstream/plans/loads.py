@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docstream.functions.ids import with_ids
 from docstream.functions.json import document_json
-from docstream.functions.xml import mended, with_xml_document
+from docstream.functions.xml import mended, with_xml_document, with_xml_roots
 from docstream.operators import changes, collection, events
 from docstream.operators.erase import erase, erasure_requests
 from docstream.plans.family import raw_insert
@@ -49,7 +49,7 @@ def repair_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     Repaired documents join the feed's collection where their id is absent;
     payloads that stay broken go to a rejects table.
     """
-    broken = (converted_copies(spark, data_dir).where(F.col("reason") == "malformed")
+    broken = (converted_copies(spark, data_dir, convert=with_xml_roots).where(F.col("reason") == "malformed")
               .select(*POSITION, "value_text").distinct())
     again = with_ids(with_xml_document(broken.withColumn("_mended", mended(F.col("value_text"))), "_mended"))
     works = F.col("reason").isNull()
