@@ -6,14 +6,18 @@ All addresses, numbers and credentials here are made up for the test.
 import hashlib
 import random
 import re
+import string
+import tracemalloc
 import zlib
+from itertools import islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docstream.llm import jobs, token_counts
+from docstream.llm import jobs, token_counts, tokens
 from docstream.llm.tokens import Encoder
 
 PERSONAL = ["phone: +49 30 1234567 1234567 99", "mail a.b@c.de, phone +49 30 1234567", "card 4111 1111 1111 1111 at 10.0.0.1",
@@ -141,3 +145,28 @@ def test_random_strings_encode_as_the_tokenizer_does(tokenizer):
     texts = ["".join(draw.choice(letters) for _ in range(draw.randint(0, 9))) + draw.choice([" KEDİ.", " İ,", " a'b", "σΑΣ."]) for _ in range(20_000)]
     want = Tokenizer.from_file(tokenizer).encode_batch_fast(texts, add_special_tokens=False)
     assert Encoder(tokenizer).ids(texts) == [np.array(e.ids, "<u4").tobytes() for e in want]
+
+
+def test_remembered_words_take_little_memory(tokenizer):
+    words = ["".join(letters) for letters in islice(product(string.ascii_lowercase, repeat=4), 50_000)]
+    encoder = Encoder(tokenizer)
+    encoder.ids(["warm up"])
+    held = lambda: tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        before = held()
+        encoder.ids([" ".join(words)])
+        assert held() - before < 64 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
+def test_forgotten_words_encode_the_same(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
+    draw = random.Random(2)
+    texts = [" ".join(f"{draw.choice(['tea', 'Été', 'x' * 70, 'on'])}{draw.choice('abcdefghi')}{draw.choice(['', ',', '.)'])}"
+                      for _ in range(12)) for _ in range(200)]
+    want = Tokenizer.from_file(tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+    encoder = Encoder(tokenizer)
+    got = [encoder.ids([text])[0] for text in texts]
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in want]
